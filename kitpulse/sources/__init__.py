@@ -1 +1 @@
-"""Sources and sinks: study tables, delimited text, folder listings."""
+"""Sources and sinks: study tables, delimited text, folder trees."""
