@@ -109,6 +109,11 @@ def fields_key(fields: Column | str) -> Column:
     return F.array_sort(F.map_entries(_col(fields)))
 
 
+def fields_text(fields: Column | str) -> Column:
+    """:func:`fields_key` as JSON text: an exact string key that hashes fast in aggregations."""
+    return F.to_json(fields_key(fields))
+
+
 def sample_object(text: Column | str) -> Column:
     """An offset-keyed sample object as ``map<string,string>``; null if it is no JSON object."""
     t = _col(text)

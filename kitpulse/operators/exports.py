@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from kitpulse.functions.exports import (
     KIND_FAILED,
     body_kind,
-    fields_key,
+    fields_text,
     parse_records,
 )
 from kitpulse.functions.paths import base_name, first_iso_date
@@ -82,16 +82,32 @@ def decoded_files(
     return files.withColumn("records", parse_records("body")).withColumn("kind", body_kind("body", "records")).drop("body")
 
 
+def typed_records() -> F.Column:
+    """Every (export_type, record_no, fields) of a decoded file, as one array.
+
+    Exploding this single array, rather than chaining one generator over the
+    types and another over the records, decodes each body once: a generator
+    over a computed array may evaluate it again for every element it emits.
+    """
+    return F.flatten(
+        F.transform(
+            "types",
+            lambda t: F.transform(
+                "records",
+                lambda r, i: F.struct(t.alias("export_type"), i.alias("record_no"), r.alias("fields")),
+            ),
+        )
+    )
+
+
 def export_records_raw(
     export_files: DataFrame,
     types: tuple[str, ...] | list[str] = EXPORT_TYPES,
     since: dt.date | None = DEFAULT_SINCE,
 ) -> DataFrame:
     """Every record of every selected file, once per file and position, before deduplication."""
-    rows = decoded_files(export_files, types, since).select(
-        F.explode("types").alias("export_type"), "file_path", "file_date", F.posexplode("records").alias("record_no", "fields")
-    )
-    keyed = rows.withColumn("k", fields_key("fields"))
+    rows = decoded_files(export_files, types, since).select("file_path", "file_date", F.inline(typed_records()))
+    keyed = rows.withColumn("k", fields_text("fields"))
     return (
         keyed.dropDuplicates(["export_type", "file_path", "file_date", "record_no", "k"])
         .select("export_type", "file_path", "file_date", F.col("record_no").cast("int"), "fields")
@@ -105,9 +121,10 @@ def consolidate_exports(
 ) -> DataFrame:
     """Consolidated records of the given types: one row per distinct (type, file_name, file_date, fields)."""
     rows = decoded_files(export_files, types, since).select(
-        F.explode("types").alias("export_type"), base_name("file_path").alias("file_name"), "file_date", F.explode("records").alias("fields")
+        base_name("file_path").alias("file_name"), "file_date", F.inline(typed_records())
     )
-    return rows.withColumn("k", fields_key("fields")).dropDuplicates(["export_type", "file_name", "file_date", "k"]).select(*RECORD_COLUMNS)
+    keyed = rows.withColumn("k", fields_text("fields"))
+    return keyed.dropDuplicates(["export_type", "file_name", "file_date", "k"]).select(*RECORD_COLUMNS)
 
 
 def consolidate_daily_exports(export_files: DataFrame, since: dt.date | None = DEFAULT_SINCE) -> DataFrame:
@@ -239,7 +256,7 @@ def approx_daily_active_tokens(export_files: DataFrame, since: dt.date | None =
     A distinct count is blind to repeats, so records are counted before
     consolidation and the only exchange carries HyperLogLog++ sketches.
     """
-    rows = decoded_files(export_files, (DAILIES,), since).select(F.explode("records").alias("fields"))
+    rows = decoded_files(export_files, (DAILIES,), since).select(F.inline(typed_records()))
     return (
         rows.select(calendar_date().alias("calendar_date"), F.col("fields").getItem("userAccessToken").alias("token"))
         .where(F.col("calendar_date").isNotNull() & F.col("token").isNotNull())

@@ -59,8 +59,13 @@ def coverage_cell_status(lines: DataFrame) -> DataFrame:
 
     Each line expands over the span of report dates (two scalars reach the
     driver) and an equi-join keeps the report dates themselves; no cartesian
-    product is planned.
+    product is planned. The lines are checkpointed first, so the report is
+    computed once for both passes.
     """
+    from kitpulse.session import checkpoint_root
+
+    checkpoint_root(lines.sparkSession)
+    lines = lines.select(*LINE_KEY, "present_dates").checkpoint()
     dates = report_dates(lines)
     lo, hi = dates.agg(F.min("date"), F.max("date")).first()
     if lo is None:

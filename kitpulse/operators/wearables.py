@@ -62,8 +62,8 @@ def heart_rate_samples(dailies: DataFrame, keylist: DataFrame, tz: str = STUDY_T
         record_id().alias("record_id"),
     )
     exploded = recs.select(
-        "participant_id", "token", "file_name", "file_date", "start", "record_id", F.explode("samples").alias("offset", "hr")
-    ).where(F.col("hr").isNotNull() & F.col("start").isNotNull())
+        "participant_id", "token", "file_name", "file_date", "start", "record_id", F.inline(F.map_entries("samples"))
+    ).withColumnsRenamed({"key": "offset", "value": "hr"}).where(F.col("hr").isNotNull() & F.col("start").isNotNull())
     epoch = F.col("start") + F.col("offset")
     local = epoch_to_local(epoch, tz)
     return exploded.select(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kitpulse.functions.exports import fields_key
+from kitpulse.functions.exports import fields_text
 from kitpulse.operators import exports
 from kitpulse.streaming.common import read_if_exists, run_batches
 
@@ -24,9 +24,9 @@ UNREADABLE_SCHEMA = "file_path string, size_bytes bigint, batch_id bigint"
 def new_records(batch_records: DataFrame, stored: DataFrame) -> DataFrame:
     """Records of a batch not yet in the stored table, compared on (type, file, day, fields)."""
     keys = ["export_type", "file_name", "file_date", "k"]
-    incoming = batch_records.withColumn("k", fields_key("fields"))
+    incoming = batch_records.withColumn("k", fields_text("fields"))
     touched = incoming.select("export_type", "file_date").distinct()
-    existing = stored.join(touched, ["export_type", "file_date"], "left_semi").withColumn("k", fields_key("fields"))
+    existing = stored.join(touched, ["export_type", "file_date"], "left_semi").withColumn("k", fields_text("fields"))
     return incoming.join(existing.select(*keys), keys, "left_anti").drop("k")
 
 
