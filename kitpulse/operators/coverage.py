@@ -70,26 +70,35 @@ def assignment_days(assignments: DataFrame, day_files: DataFrame) -> DataFrame:
 
 
 def loan_totals(assignments: DataFrame, day_files: DataFrame) -> DataFrame:
-    """Every loan row with total files, days present and the sorted present dates (zero when silent)."""
-    per_loan = (
-        assignment_days(assignments, day_files)
+    """Every loan row with total files, days present and the sorted present dates (zero when silent).
+
+    One left join of loans to unit-days with the loan range as a residual
+    condition, then one aggregate per loan. The unit-day side is the build
+    side when it is small; at scale both sides are hash-partitioned by unit,
+    and a flooding unit still contributes one row per day.
+    """
+    a = assignments.select(*ASSIGNMENT_KEY)
+    d = day_files.select(
+        F.col("family").alias("d_family"), F.col("device_id").alias("d_device"), F.col("file_date").alias("date"), "files"
+    )
+    ts = F.col("date").cast("timestamp_ntz")
+    cond = (
+        (F.col("device_id") == F.col("d_device"))
+        & (F.col("family") == F.col("d_family"))
+        & (ts >= F.col("sent_at"))
+        & (ts < F.col("loan_end"))
+    )
+    return (
+        a.join(d, cond, "left")
         .groupBy(*ASSIGNMENT_KEY)
         .agg(
-            F.sum("files").alias("total_files_present"),
-            F.count(F.lit(1)).alias("days_present"),
+            F.coalesce(F.sum("files"), F.lit(0)).cast("bigint").alias("total_files_present"),
+            F.count("date").alias("days_present"),
             F.array_sort(F.collect_list("date")).alias("present_dates"),
             F.min("date").alias("first_file_date"),
             F.max("date").alias("last_file_date"),
         )
     )
-    joined = null_safe_join(assignments.select(*ASSIGNMENT_KEY), per_loan, ASSIGNMENT_KEY, "left")
-    return joined.withColumns(
-        {
-            "total_files_present": F.coalesce("total_files_present", F.lit(0)).cast("bigint"),
-            "days_present": F.coalesce("days_present", F.lit(0)).cast("bigint"),
-            "present_dates": F.coalesce("present_dates", F.array().cast("array<date>")),
-        }
-    )
 
 
 def device_file_counts(assignments: DataFrame, day_files: DataFrame) -> DataFrame:
@@ -133,22 +142,20 @@ def unassigned_device_files(inventory: DataFrame, assignments: DataFrame) -> Dat
 def files_outside_loan(assignments: DataFrame, day_files: DataFrame) -> DataFrame:
     """Per loan row, the unit's dated files before the sending day and on or after the loan end."""
     a = assignments.select(*ASSIGNMENT_KEY)
-    d = day_files.select("family", "device_id", F.col("file_date").alias("date"), "files")
+    d = day_files.select(
+        F.col("family").alias("d_family"), F.col("device_id").alias("d_device"), F.col("file_date").alias("date"), "files"
+    )
     ts = F.col("date").cast("timestamp_ntz")
-    outside = (
-        a.join(d, ["device_id", "family"], "inner")
-        .where((ts < F.col("sent_at")) | (ts >= F.col("loan_end")))
+    before, after = ts < F.col("sent_at"), ts >= F.col("loan_end")
+    cond = (F.col("device_id") == F.col("d_device")) & (F.col("family") == F.col("d_family")) & (before | after)
+    return (
+        a.join(d, cond, "left")
         .groupBy(*ASSIGNMENT_KEY)
         .agg(
-            F.sum(F.when(ts < F.col("sent_at"), F.col("files")).otherwise(0)).alias("files_before"),
-            F.sum(F.when(ts >= F.col("loan_end"), F.col("files")).otherwise(0)).alias("files_after"),
+            F.coalesce(F.sum(F.when(before, F.col("files"))), F.lit(0)).cast("bigint").alias("files_before"),
+            F.coalesce(F.sum(F.when(after, F.col("files"))), F.lit(0)).cast("bigint").alias("files_after"),
         )
-    )
-    joined = null_safe_join(a, outside, ASSIGNMENT_KEY, "left")
-    return joined.select(
-        *LINE_KEY,
-        F.coalesce("files_before", F.lit(0)).cast("bigint").alias("files_before"),
-        F.coalesce("files_after", F.lit(0)).cast("bigint").alias("files_after"),
+        .select(*LINE_KEY, "files_before", "files_after")
     )
 
 

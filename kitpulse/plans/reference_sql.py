@@ -232,6 +232,42 @@ FROM loans a JOIN loans b ON a.device_id = b.device_id AND a.family = b.family
  AND a.participant_id < b.participant_id AND a.sent_at < b.loan_end AND b.sent_at < a.loan_end
 """
 
+FILES_OUTSIDE_LOAN_SQL = _with(_LOAN_DATES, _KEYLIST, _ASSIGNMENTS, _INVENTORY) + """
+SELECT a.participant_id, a.sensor_type, a.device_id, a.returned_at,
+       count(DISTINCT i.file_path) FILTER (WHERE CAST(i.file_date AS TIMESTAMP) < a.sent_at) AS files_before,
+       count(DISTINCT i.file_path) FILTER (WHERE CAST(i.file_date AS TIMESTAMP) >= a.loan_end) AS files_after
+FROM assign a LEFT JOIN inventory i ON i.device_id = a.device_id AND i.family = a.family AND i.file_date IS NOT NULL
+GROUP BY a.participant_id, a.email, a.sensor_type, a.device_id, a.short_code, a.family, a.sent_at, a.returned_at, a.loan_end
+"""
+
+FIRST_DATA_LATENCY_SQL = _with(_LOAN_DATES, _KEYLIST, _ASSIGNMENTS, _INVENTORY, _MATCHES) + """
+SELECT a.participant_id, a.sensor_type, a.device_id, a.returned_at,
+       min(m.file_date) AS first_file_date, max(m.file_date) AS last_file_date,
+       CAST(min(m.file_date) - CAST(a.sent_at AS DATE) AS INTEGER) AS days_to_first,
+       CAST(CAST(a.loan_end AS DATE) - max(m.file_date) AS INTEGER) AS days_after_last
+FROM assign a LEFT JOIN matches m
+  ON m.participant_id IS NOT DISTINCT FROM a.participant_id AND m.email IS NOT DISTINCT FROM a.email
+ AND m.sensor_type = a.sensor_type AND m.device_id = a.device_id AND m.short_code IS NOT DISTINCT FROM a.short_code
+ AND m.sent_at IS NOT DISTINCT FROM a.sent_at AND m.returned_at IS NOT DISTINCT FROM a.returned_at
+GROUP BY a.participant_id, a.email, a.sensor_type, a.device_id, a.short_code, a.family, a.sent_at, a.returned_at, a.loan_end
+"""
+
+PARTICIPANT_COMPLETENESS_SQL = _with(_LOAN_DATES, _KEYLIST, _ASSIGNMENTS, _INVENTORY, _MATCHES) + """
+, cal AS (
+  SELECT a.*, (SELECT count(*) FROM generate_series(CAST(a.sent_at AS DATE) - INTERVAL 1 DAY, CAST(a.loan_end AS DATE), INTERVAL 1 DAY) g(day)
+               WHERE g.day >= a.sent_at AND g.day < a.loan_end) AS loan_days
+  FROM assign a
+)
+SELECT c.participant_id, c.sensor_type, c.device_id, c.returned_at, c.loan_days,
+       count(DISTINCT m.file_date) AS days_present,
+       CASE WHEN c.loan_days > 0 THEN CAST(count(DISTINCT m.file_date) AS DOUBLE) / c.loan_days END AS share
+FROM cal c LEFT JOIN matches m
+  ON m.participant_id IS NOT DISTINCT FROM c.participant_id AND m.email IS NOT DISTINCT FROM c.email
+ AND m.sensor_type = c.sensor_type AND m.device_id = c.device_id AND m.short_code IS NOT DISTINCT FROM c.short_code
+ AND m.sent_at IS NOT DISTINCT FROM c.sent_at AND m.returned_at IS NOT DISTINCT FROM c.returned_at
+GROUP BY c.participant_id, c.email, c.sensor_type, c.device_id, c.short_code, c.family, c.sent_at, c.returned_at, c.loan_end, c.loan_days
+"""
+
 REFERENCE_SQL = {
     "roster_enrolled": ROSTER_ENROLLED_SQL,
     "parse_loan_dates": PARSE_LOAN_DATES_SQL,
@@ -254,4 +290,7 @@ REFERENCE_SQL = {
     "token_conflicts": TOKEN_CONFLICTS_SQL,
     "export_file_selection": EXPORT_FILE_SELECTION_SQL,
     "device_loan_conflicts": DEVICE_LOAN_CONFLICTS_SQL,
+    "files_outside_loan": FILES_OUTSIDE_LOAN_SQL,
+    "first_data_latency": FIRST_DATA_LATENCY_SQL,
+    "participant_completeness": PARTICIPANT_COMPLETENESS_SQL,
 }
