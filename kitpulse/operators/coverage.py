@@ -175,37 +175,41 @@ def loan_days() -> F.Column:
     return F.greatest(n, F.lit(0)).cast("bigint")
 
 
-def device_daily_file_counts(assignments: DataFrame, day_files: DataFrame) -> DataFrame:
-    """A full calendar per loan with the files delivered each day, zero on empty days.
+def loan_day_files(assignments: DataFrame, day_files: DataFrame) -> DataFrame:
+    """Every loan calendar day with the files delivered that day (zero on empty days), loan columns kept.
 
     An equi-join of loan days to unit days: no range condition is left.
     """
     cal = loan_calendar(assignments)
     d = day_files.select("family", "device_id", F.col("file_date").alias("date"), "files")
-    return (
-        cal.join(d, ["family", "device_id", "date"], "left")
-        .select(*LINE_KEY, "date", F.coalesce("files", F.lit(0)).cast("bigint").alias("files"))
+    return cal.join(d, ["family", "device_id", "date"], "left").withColumn(
+        "files", F.coalesce("files", F.lit(0)).cast("bigint")
     )
 
 
-def device_gap_runs(daily_counts: DataFrame) -> DataFrame:
-    """Per loan, the number of silent days and the longest run of consecutive silent days.
+def device_daily_file_counts(assignments: DataFrame, day_files: DataFrame) -> DataFrame:
+    """A full calendar per loan with the files delivered each day, zero on empty days."""
+    return loan_day_files(assignments, day_files).select(*LINE_KEY, "date", "files")
+
+
+def device_gap_runs(assignments: DataFrame, day_files: DataFrame) -> DataFrame:
+    """Per loan with at least one calendar day: silent days and the longest run of consecutive silent days.
 
     Gaps and islands: consecutive silent dates share ``date - rank``. The
     window holds one loan's calendar, bounded by the loan length.
     """
-    by_loan = Window.partitionBy(*LINE_KEY).orderBy("date")
-    daily_counts = daily_counts.select(*LINE_KEY, "date", "files").distinct()
-    empty = daily_counts.where(F.col("files") == 0).withColumn(
+    days = loan_day_files(assignments, day_files)
+    by_loan = Window.partitionBy(*ASSIGNMENT_KEY).orderBy("date")
+    empty = days.where(F.col("files") == 0).withColumn(
         "island", F.date_sub(F.col("date"), F.row_number().over(by_loan).cast("int"))
     )
-    runs = empty.groupBy(*LINE_KEY, "island").agg(F.count(F.lit(1)).alias("run"), F.min("date").alias("start"))
-    longest = runs.groupBy(*[F.col(k) for k in LINE_KEY]).agg(
+    runs = empty.groupBy(*ASSIGNMENT_KEY, "island").agg(F.count(F.lit(1)).alias("run"), F.min("date").alias("start"))
+    longest = runs.groupBy(*ASSIGNMENT_KEY).agg(
         F.max(F.struct("run", F.negative(F.unix_date("start")).alias("neg_start"))).alias("best"),
         F.sum("run").alias("empty_days"),
     )
-    loans = daily_counts.select(*LINE_KEY).distinct()
-    joined = null_safe_join(loans, longest, LINE_KEY, "left")
+    loans = days.select(*ASSIGNMENT_KEY).distinct()
+    joined = null_safe_join(loans, longest, ASSIGNMENT_KEY, "left")
     return joined.select(
         *LINE_KEY,
         F.coalesce("empty_days", F.lit(0)).cast("bigint").alias("empty_days"),

@@ -139,7 +139,7 @@ def device_daily_file_counts(spark: SparkSession, root: str) -> DataFrame:
 def device_gap_runs(spark: SparkSession, root: str) -> DataFrame:
     """Longest run of silent loan days per loan."""
     s = Study.load(spark, root)
-    return coverage.device_gap_runs(coverage.device_daily_file_counts(s.assignments, s.day_files))
+    return coverage.device_gap_runs(s.assignments, s.day_files)
 
 
 def first_data_latency(spark: SparkSession, root: str) -> DataFrame:

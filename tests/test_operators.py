@@ -97,7 +97,10 @@ def test_presence_calendar_and_silence_agree(spark):
 def test_gap_runs_match_brute_force(spark):
     s = Study(_coverage_tables(spark))
     daily = coverage.device_daily_file_counts(s.assignments, s.day_files)
-    got = {r["participant_id"]: (r["empty_days"], r["longest_gap"], r["gap_start"]) for r in coverage.device_gap_runs(daily).collect()}
+    got = {
+        r["participant_id"]: (r["empty_days"], r["longest_gap"], r["gap_start"])
+        for r in coverage.device_gap_runs(s.assignments, s.day_files).collect()
+    }
     per = collections.defaultdict(list)
     for r in daily.collect():
         per[r["participant_id"]].append((r["date"], r["files"]))
