@@ -26,6 +26,7 @@ from kitpulse.functions.exports import (
     parse_records,
 )
 from kitpulse.functions.paths import base_name, first_iso_date
+from kitpulse.operators.joins import bounded_broadcast
 from kitpulse.session import spread
 
 # The eight export types of the wearable vendor, as words looked for in paths.
@@ -236,7 +237,7 @@ def late_export_files(records: DataFrame) -> DataFrame:
 
 def orphan_export_tokens(records: DataFrame, keylist: DataFrame) -> DataFrame:
     """Tokens sending records that no key-list row names, with their volume and landing span."""
-    known = keylist.where(F.col("token").isNotNull()).select("token").distinct()
+    known = bounded_broadcast(keylist.where(F.col("token").isNotNull()).select("token").distinct())
     return (
         records.withColumn("token", F.col("fields").getItem("userAccessToken"))
         .join(known, "token", "left_anti")

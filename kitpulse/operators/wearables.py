@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from kitpulse.functions.dates import STUDY_TIME_ZONE, epoch_to_local, parse_iso_date
 from kitpulse.functions.exports import fields_key, sample_defect, sample_entries, sample_object
+from kitpulse.operators.joins import bounded_broadcast
 
 SAMPLES_FIELD = "timeOffsetHeartRateSamples"
 HOURLY_COLUMNS = ["participant_id", "token", "date", "hour", "measurements"]
@@ -45,9 +46,12 @@ def key_tokens(keylist: DataFrame) -> DataFrame:
 
 
 def linked_records(dailies: DataFrame, keylist: DataFrame) -> DataFrame:
-    """Dailies records of key-list tokens, once per (record, participant)."""
+    """Dailies records of key-list tokens, once per (record, participant).
+
+    The key list's tokens are broadcast when a bounded count proves them small.
+    """
     recs = dailies.withColumn("token", _field("userAccessToken"))
-    return recs.join(key_tokens(keylist), "token", "inner")
+    return recs.join(bounded_broadcast(key_tokens(keylist)), "token", "inner")
 
 
 def heart_rate_samples(dailies: DataFrame, keylist: DataFrame, tz: str = STUDY_TIME_ZONE) -> DataFrame:
@@ -173,6 +177,8 @@ def wear_span_overview(dailies: DataFrame, keylist: DataFrame) -> DataFrame:
     """Per key-list (participant, token): days with a dailies record; first and last day per participant."""
     pairs = key_tokens(keylist)
     days = dailies.select(_field("userAccessToken").alias("token"), _field("calendarDate").alias("cal")).distinct()
+    tokens = bounded_broadcast(pairs.select("token").distinct())
+    days = days.join(tokens, "token", "left_semi")
     joined = pairs.join(days, "token", "left")
     per_pair = joined.groupBy("participant_id", "token").agg(
         F.count_distinct("cal").alias("days_with_data"),
