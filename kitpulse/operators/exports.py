@@ -79,7 +79,7 @@ def decoded_files(
     since: dt.date | None = DEFAULT_SINCE,
 ) -> DataFrame:
     """Selected listing rows with their parsed ``records`` and body ``kind``."""
-    files = spread(selected_files(export_files.select("file_path", "size_bytes", "body"), types, since), "file_path")
+    files = spread(selected_files(export_files.select("file_path", "size_bytes", "body"), types, since))
     return files.withColumn("records", parse_records("body")).withColumn("kind", body_kind("body", "records")).drop("body")
 
 

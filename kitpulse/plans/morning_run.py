@@ -92,12 +92,10 @@ def morning_run(
 
     # 2. Wearable statistics from the stored snapshot.
     snapshot = read_export_snapshots(spark, paths.snapshots).where(F.col("run_date") == F.lit(run_date)).drop("run_date")
-    keylist = linking.build_keylist(
-        tables.roster, tables.wearable_accounts, tables.pseudonym_keys, tables.tracker_keys, tables.measurement_weeks
-    )
     keylist_b = linking.keylist_with_batch(
         tables.roster, tables.wearable_accounts, tables.pseudonym_keys, tables.tracker_keys, tables.measurement_weeks
     )
+    keylist = keylist_b.select(*linking.KEYLIST_COLUMNS)
     samples = wearables.heart_rate_samples(snapshot, keylist)
     _dated_csv(wearables.wear_span_overview(snapshot, keylist), paths.span_overview, run_date)
     _dated_csv(wearables.hourly_hr_counts(samples, keylist), paths.hourly_counts, run_date)

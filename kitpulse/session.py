@@ -54,14 +54,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/kitpulse-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition a small input over all task slots before CPU-heavy work.
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input over all task slots before CPU-heavy work.
 
     A table stored as a few large files reads as a few partitions; below the
-    cluster's default parallelism the rows are spread by ``key``. Large inputs
-    already have enough partitions and pass through without a shuffle.
+    cluster's default parallelism its rows are dealt out round-robin, so even
+    many copies of one row never share a task. Large inputs already have
+    enough partitions and pass through without a shuffle.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots, key)
+        return df.repartition(slots)
     return df
