@@ -163,3 +163,36 @@ def coverage_overview_wide(lines: DataFrame, dates: list | None = None) -> DataF
     ]
     ordered = lines.orderBy(*[F.col(k).asc_nulls_last() for k in LINE_KEY])
     return ordered.select(*WIDE_FIXED_COLUMNS, *cells)
+
+
+# Share of loan days with data below which a unit needs a follow-up call.
+FOLLOWUP_SHARE = 0.5
+
+
+def participant_followup_list(
+    completeness: DataFrame, keylist: DataFrame, wearable_presence: DataFrame, threshold: float = FOLLOWUP_SHARE
+) -> DataFrame:
+    """Per key-list participant: lent units, silent units, units below ``threshold`` share, watch days, and whether to call.
+
+    ``completeness`` holds per-loan loan_days, days_present and share; a loan
+    with no calendar day is neither silent nor low. A participant needs a call
+    when a unit is silent or low, or when the watch delivered on no day.
+    """
+    per_person = completeness.groupBy("participant_id").agg(
+        F.count(F.lit(1)).alias("units"),
+        F.count_if((F.col("loan_days") > 0) & (F.col("days_present") == 0)).alias("silent_units"),
+        F.count_if(F.col("share") < F.lit(threshold)).alias("low_share_units"),
+    )
+    people = keylist.where(F.col("participant_id").isNotNull()).groupBy("participant_id").agg(F.min("email").alias("email"))
+    watch = wearable_presence.select("participant_id", F.col("days_present").alias("wearable_days"))
+    joined = people.join(per_person, "participant_id", "left").join(watch, "participant_id", "left")
+    counts = {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in ("units", "silent_units", "low_share_units", "wearable_days")}
+    return joined.withColumns(counts).select(
+        "participant_id",
+        "email",
+        "units",
+        "silent_units",
+        "low_share_units",
+        "wearable_days",
+        ((F.col("silent_units") > 0) | (F.col("low_share_units") > 0) | (F.col("wearable_days") == 0)).alias("needs_call"),
+    )

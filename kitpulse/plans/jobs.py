@@ -322,6 +322,14 @@ def wearable_sensor_alignment(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def participant_followup_list(spark: SparkSession, root: str) -> DataFrame:
+    """Participants to call: silent or sparse units, or a watch without data."""
+    s = Study.load(spark, root)
+    return report.participant_followup_list(
+        coverage.participant_completeness(s.assignments, s.day_files), s.keylist, s.wearable_presence
+    )
+
+
 # Bookkeeping checks
 
 

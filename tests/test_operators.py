@@ -266,3 +266,15 @@ def test_assignments_drop_absent_units_and_keep_blanks(spark):
     got = [(r["participant_id"], r["device_id"]) for r in s.assignments.collect()]
     assert got == [("002", " 350000000000001")]
     assert linking.ROLES[0].sensor_type == "static"
+
+
+def test_followup_list_flags_silent_and_watchless(spark):
+    from kitpulse.operators import report
+
+    s = Study(_coverage_tables(spark))
+    comp = coverage.participant_completeness(s.assignments, s.day_files)
+    rows = {r["participant_id"]: r for r in report.participant_followup_list(comp, s.keylist, s.wearable_presence).collect()}
+    assert rows["005"]["silent_units"] == 1 and rows["005"]["needs_call"]
+    assert rows["001"]["silent_units"] == 0 and rows["001"]["low_share_units"] == 0
+    # Nobody in these tables has a watch with data, so everyone needs a call.
+    assert all(r["wearable_days"] == 0 and r["needs_call"] for r in rows.values())
