@@ -129,9 +129,14 @@ def hourly_hr_counts(samples: DataFrame, keylist: DataFrame) -> DataFrame:
     The result is the set of distinct (participant, token, date, hour, count)
     rows, plus one placeholder per key-list participant without samples.
     """
-    per_record = samples.groupBy("participant_id", "token", "record_id", "date").agg(_hours_array().alias("hours"))
+    from kitpulse.session import checkpoint_root
+
+    checkpoint_root(samples.sparkSession)
+    # The per-record aggregate (one row per record and date) is checkpointed, so the
+    # histogram and the placeholders read it without expanding the samples twice.
+    per_record = samples.groupBy("participant_id", "token", "record_id", "date").agg(_hours_array().alias("hours")).checkpoint()
     hist = _explode_hours(per_record, ["participant_id", "token", "date"]).select(*HOURLY_COLUMNS).distinct()
-    return hist.unionByName(placeholders(keylist, samples))
+    return hist.unionByName(placeholders(keylist, per_record))
 
 
 def hourly_hr_counts_distinct(samples: DataFrame) -> DataFrame:
