@@ -30,6 +30,7 @@ from kitpulse.session import work_dir
 from kitpulse.sources.tables import StudyTables
 from kitpulse.sources.text import write_csv
 
+INVENTORY_SCHEMA = "file_path string, device_id string, family string, file_date date"
 _CSV = {"sep": ";", "header": "true", "quote": '"', "escape": '"', "nullValue": ""}
 
 
@@ -68,7 +69,7 @@ def _dated_csv(df: DataFrame, path: str, run_date: dt.date) -> None:
     overwrite_partitions(df.withColumn("run_date", F.lit(run_date)).coalesce(1), path, "run_date", fmt="csv", **_CSV)
 
 
-def _read_dated_csv(spark: SparkSession, path: str, schema: str, run_date: dt.date) -> DataFrame:
+def read_dated_csv(spark: SparkSession, path: str, schema: str, run_date: dt.date) -> DataFrame:
     df = spark.read.options(**_CSV).schema(f"{schema}, run_date date").csv(path)
     return df.where(F.col("run_date") == F.lit(run_date)).drop("run_date")
 
@@ -104,8 +105,8 @@ def morning_run(
     overwrite_partitions(inventory.sensor_file_inventory(tables.sensor_files), paths.inventory, "file_date")
 
     # 4. Report from stored outputs.
-    hourly = _read_dated_csv(spark, paths.hourly_counts, wearables.HOURLY_SCHEMA, run_date)
-    inv = spark.read.parquet(paths.inventory).select(*inventory.INVENTORY_COLUMNS)
+    hourly = read_dated_csv(spark, paths.hourly_counts, wearables.HOURLY_SCHEMA, run_date)
+    inv = spark.read.schema(INVENTORY_SCHEMA).parquet(paths.inventory).select(*inventory.INVENTORY_COLUMNS)
     assignments = linking.device_assignments(keylist_b, tables.measurement_weeks)
     totals = coverage.loan_totals(assignments, inventory.device_day_files(inv))
     lines = report.coverage_overview_long(totals, wearables.wearable_presence_days(hourly, keylist))

@@ -133,9 +133,13 @@ def write_export_snapshot(records: DataFrame, store: str, run_date: dt.date) ->
     overwrite_partitions(records.withColumn("run_date", F.lit(run_date)), store, "run_date")
 
 
+SNAPSHOT_SCHEMA = "export_type string, file_name string, file_date date, fields map<string,string>, run_date date"
+
+
 def read_export_snapshots(spark: SparkSession, store: str) -> DataFrame:
-    df = spark.read.parquet(store)
-    return df.select(F.col("run_date").cast("date").alias("run_date"), "export_type", "file_name", "file_date", "fields")
+    """All stored snapshots; a store written without any record reads as empty, not as an error."""
+    df = spark.read.schema(SNAPSHOT_SCHEMA).parquet(store)
+    return df.select("run_date", "export_type", "file_name", "file_date", "fields")
 
 
 def export_snapshot_write(spark: SparkSession, root: str) -> DataFrame:

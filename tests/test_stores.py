@@ -76,3 +76,20 @@ def test_typed_dailies_store(spark, small_dir):
     typed = stores.dailies_typed(spark, small_dir)
     assert typed.count() == Study(StudyTables.load(spark, small_dir)).dailies.count()
     assert dict(typed.dtypes)["samples"] == "map<bigint,int>"
+
+
+def test_morning_run_without_exports_keeps_wearable_lines(spark, small_dir):
+    from kitpulse.operators.wearables import HOURLY_SCHEMA
+    from kitpulse.plans import morning_run
+
+    tables = StudyTables.load(spark, small_dir)
+    empty = tables.replace(export_files=tables.export_files.where(F.lit(False)))
+    paths = morning_run.RunPaths(work_dir(spark, "test-empty-run"))
+    run_date = dt.date(2026, 4, 6)
+    lines = morning_run.morning_run(spark, empty, paths, run_date)
+    people = Study(tables).keylist.select("participant_id").distinct().count()
+    assert lines.where("sensor_type = 'wearable'").count() == people
+    hourly = morning_run.read_dated_csv(spark, paths.hourly_counts, HOURLY_SCHEMA, run_date)
+    assert hourly.count() == people and hourly.where("token IS NOT NULL OR date IS NOT NULL").count() == 0
+    span = spark.read.options(header="true", sep=";").csv(paths.span_overview)
+    assert "days_with_data" in span.columns
