@@ -83,6 +83,30 @@ def decoded_files(
     return files.withColumn("records", parse_records("body")).withColumn("kind", body_kind("body", "records")).drop("body")
 
 
+def latest_decoded_files(
+    export_files: DataFrame,
+    types: tuple[str, ...] | list[str] = EXPORT_TYPES,
+    since: dt.date | None = DEFAULT_SINCE,
+) -> DataFrame:
+    """One row per selected path, decoded: the body of its latest-landed listing row.
+
+    A path names one file; when its listing rows disagree, the latest landing
+    (then the largest object id) is the file. ``size_bytes`` is the largest
+    listed size. Replicas collapse in a partial aggregation before any body is
+    decoded, so copies of one file cost one decode.
+    """
+    files = selected_files(
+        export_files.select("file_path", "size_bytes", "modified_at", "object_id", "body"), types, since
+    )
+    latest = files.groupBy("file_path").agg(
+        F.first("types").alias("types"),
+        F.first("file_date").alias("file_date"),
+        F.max("size_bytes").alias("size_bytes"),
+        F.max_by("body", F.struct("modified_at", "object_id")).alias("body"),
+    )
+    return latest.withColumn("records", parse_records("body")).withColumn("kind", body_kind("body", "records")).drop("body")
+
+
 def typed_records() -> F.Column:
     """Every (export_type, record_no, fields) of a decoded file, as one array.
 
@@ -107,12 +131,8 @@ def export_records_raw(
     since: dt.date | None = DEFAULT_SINCE,
 ) -> DataFrame:
     """Every record of every selected file, once per file and position, before deduplication."""
-    rows = decoded_files(export_files, types, since).select("file_path", "file_date", F.inline(typed_records()))
-    keyed = rows.withColumn("k", fields_text("fields"))
-    return (
-        keyed.dropDuplicates(["export_type", "file_path", "file_date", "record_no", "k"])
-        .select("export_type", "file_path", "file_date", F.col("record_no").cast("int"), "fields")
-    )
+    rows = latest_decoded_files(export_files, types, since).select("file_path", "file_date", F.inline(typed_records()))
+    return rows.select("export_type", "file_path", "file_date", F.col("record_no").cast("int"), "fields")
 
 
 def consolidate_exports(
@@ -140,10 +160,9 @@ def unparseable_exports(
 ) -> DataFrame:
     """Selected files that are neither a JSON array nor repairable, with their largest listed size."""
     return (
-        decoded_files(export_files, types, since)
+        latest_decoded_files(export_files, types, since)
         .where(F.col("kind") == KIND_FAILED)
-        .groupBy("file_path")
-        .agg(F.max("size_bytes").alias("size_bytes"))
+        .select("file_path", "size_bytes")
     )
 
 
@@ -153,16 +172,8 @@ def file_classes(
     since: dt.date | None = DEFAULT_SINCE,
 ) -> DataFrame:
     """One row per selected path: file_date, its types, largest size, body class and record count."""
-    return (
-        decoded_files(export_files, types, since)
-        .groupBy("file_path")
-        .agg(
-            F.first("file_date").alias("file_date"),
-            F.first("types").alias("types"),
-            F.max("size_bytes").alias("size_bytes"),
-            F.max("kind").alias("kind"),
-            F.max(F.coalesce(F.size("records"), F.lit(0))).alias("records"),
-        )
+    return latest_decoded_files(export_files, types, since).select(
+        "file_path", "file_date", "types", "size_bytes", "kind", F.coalesce(F.size("records"), F.lit(0)).alias("records")
     )
 
 

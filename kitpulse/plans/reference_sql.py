@@ -209,8 +209,8 @@ UNION ALL
 SELECT 'participant', participant_id, count(*) FROM pairs GROUP BY participant_id HAVING count(*) > 1
 """
 
-EXPORT_FILE_SELECTION_SQL = r"""
-WITH dated AS (
+_SELECTION = r"""
+dated AS (
   SELECT DISTINCT file_path,
     (SELECT min_by(d, i) FROM (SELECT unnest(regexp_extract_all(file_path, '[0-9]{4}-[0-9]{2}-[0-9]{2}')) AS s,
        generate_subscripts(regexp_extract_all(file_path, '[0-9]{4}-[0-9]{2}-[0-9]{2}'), 1) AS i) x,
@@ -218,10 +218,58 @@ WITH dated AS (
   FROM export_files
 ),
 types(export_type) AS (VALUES ('dailies'), ('stress'), ('pulseox'), ('sleep'), ('usermetric'), ('epoch'),
-                              ('bodycomposition'), ('respiration'))
-SELECT t.export_type, d.file_path, regexp_extract(d.file_path, '[^/]*$') AS file_name, d.file_date
-FROM dated d JOIN types t ON contains(lower(d.file_path), t.export_type)
-WHERE NOT regexp_matches(d.file_path, 'processed|extra_export') AND d.file_date >= DATE '2026-01-05'
+                              ('bodycomposition'), ('respiration')),
+selection AS (
+  SELECT t.export_type, d.file_path, regexp_extract(d.file_path, '[^/]*$') AS file_name, d.file_date
+  FROM dated d JOIN types t ON contains(lower(d.file_path), t.export_type)
+  WHERE NOT regexp_matches(d.file_path, 'processed|extra_export') AND d.file_date >= DATE '2026-01-05'
+)"""
+
+# How each selected path's latest-landed body reads: a JSON array, the repaired unwrapped form, empty, or neither.
+_BODY_CLASSES = r"""
+ranked AS (
+  SELECT file_path, body, max(size_bytes) OVER (PARTITION BY file_path) AS size_bytes,
+         row_number() OVER (PARTITION BY file_path ORDER BY modified_at DESC, object_id DESC) AS rn
+  FROM export_files WHERE file_path IN (SELECT file_path FROM selection)
+),
+bodies AS (SELECT file_path, size_bytes, body FROM ranked WHERE rn = 1),
+shaped AS (
+  SELECT file_path, size_bytes, body, regexp_replace(body, '\s+$', '') AS trimmed FROM bodies
+),
+classed AS (
+  SELECT file_path, size_bytes,
+    CASE WHEN body = '' THEN 'empty'
+         WHEN starts_with(ltrim(body), '[') AND json_valid(body) AND json_type(body) = 'ARRAY'
+           THEN CASE WHEN json_array_length(body) = 0 THEN 'empty' ELSE 'parsed' END
+         WHEN starts_with(trimmed, '{') AND ends_with(trimmed, '[]')
+              AND json_valid('[' || left(trimmed, length(trimmed) - 2) || ']') THEN 'repaired'
+         ELSE 'failed' END AS kind,
+    CASE WHEN body = '' THEN 0
+         WHEN starts_with(ltrim(body), '[') AND json_valid(body) AND json_type(body) = 'ARRAY' THEN json_array_length(body)
+         WHEN starts_with(trimmed, '{') AND ends_with(trimmed, '[]')
+              AND json_valid('[' || left(trimmed, length(trimmed) - 2) || ']')
+           THEN json_array_length('[' || left(trimmed, length(trimmed) - 2) || ']')
+         ELSE 0 END AS records
+  FROM shaped
+)"""
+
+EXPORT_FILE_SELECTION_SQL = _with(_SELECTION) + "SELECT * FROM selection\n"
+
+UNPARSEABLE_EXPORTS_SQL = _with(_SELECTION, _BODY_CLASSES) + """
+SELECT file_path, size_bytes FROM classed WHERE kind = 'failed'
+"""
+
+EXPORT_PARSE_SUMMARY_SQL = _with(_SELECTION, _BODY_CLASSES) + """
+, days AS (SELECT DISTINCT file_path, file_date FROM selection)
+SELECT d.file_date, count(*) FILTER (WHERE kind = 'parsed') AS parsed, count(*) FILTER (WHERE kind = 'repaired') AS repaired,
+       count(*) FILTER (WHERE kind = 'empty') AS empty, count(*) FILTER (WHERE kind = 'failed') AS failed
+FROM days d JOIN classed c ON c.file_path = d.file_path GROUP BY d.file_date
+"""
+
+EXPORT_TYPE_DAILY_VOLUME_SQL = _with(_SELECTION, _BODY_CLASSES) + """
+SELECT s.export_type, s.file_date, count(*) AS files, CAST(sum(c.size_bytes) AS BIGINT) AS bytes,
+       CAST(sum(c.records) AS BIGINT) AS records, count(*) FILTER (WHERE c.kind = 'failed') AS unparseable
+FROM selection s JOIN classed c ON c.file_path = s.file_path GROUP BY s.export_type, s.file_date
 """
 
 DEVICE_LOAN_CONFLICTS_SQL = _with(_LOAN_DATES, _KEYLIST, _ASSIGNMENTS) + """
@@ -289,6 +337,9 @@ REFERENCE_SQL = {
     "duplicate_roster_entries": DUPLICATE_ROSTER_ENTRIES_SQL,
     "token_conflicts": TOKEN_CONFLICTS_SQL,
     "export_file_selection": EXPORT_FILE_SELECTION_SQL,
+    "unparseable_exports": UNPARSEABLE_EXPORTS_SQL,
+    "export_parse_summary": EXPORT_PARSE_SUMMARY_SQL,
+    "export_type_daily_volume": EXPORT_TYPE_DAILY_VOLUME_SQL,
     "device_loan_conflicts": DEVICE_LOAN_CONFLICTS_SQL,
     "files_outside_loan": FILES_OUTSIDE_LOAN_SQL,
     "first_data_latency": FIRST_DATA_LATENCY_SQL,
