@@ -316,6 +316,52 @@ FROM cal c LEFT JOIN matches m
 GROUP BY c.participant_id, c.email, c.sensor_type, c.device_id, c.short_code, c.family, c.sent_at, c.returned_at, c.loan_end, c.loan_days
 """
 
+ROSTER_VALIDATION_SQL = _with(_LOAN_DATES) + r"""
+, rows AS (
+  SELECT r.*, s.ts AS sent, b.ts AS back,
+         r.gps_qr IN (SELECT qr_code FROM tracker_keys WHERE qr_code IS NOT NULL) AS known_qr,
+         r.batch_name IN (SELECT batch_name FROM measurement_weeks) AS known_batch,
+         (r.imei_static IS NOT NULL AND NOT regexp_full_match(r.imei_static, '[0-9]{15}')) AS bad_static,
+         (r.imei_dynamic IS NOT NULL AND NOT regexp_full_match(r.imei_dynamic, '[0-9]{15}')) AS bad_dynamic
+  FROM roster r
+  LEFT JOIN loan_dates s ON s.t = r.package_sent
+  LEFT JOIN loan_dates b ON b.t = r.package_returned
+  WHERE r.enrolled = 'Ja'
+)
+SELECT participant_id, batch_name, 'bad_sent' AS problem, package_sent AS value FROM rows WHERE package_sent IS NOT NULL AND sent IS NULL
+UNION ALL SELECT participant_id, batch_name, 'bad_return', package_returned FROM rows WHERE package_returned IS NOT NULL AND back IS NULL
+UNION ALL SELECT participant_id, batch_name, 'return_before_send', package_returned FROM rows WHERE back < sent
+UNION ALL SELECT participant_id, batch_name, 'bad_imei', CASE WHEN bad_static THEN imei_static ELSE imei_dynamic END FROM rows WHERE bad_static OR bad_dynamic
+UNION ALL SELECT participant_id, batch_name, 'unknown_qr', gps_qr FROM rows WHERE gps_qr IS NOT NULL AND NOT known_qr
+UNION ALL SELECT participant_id, batch_name, 'unknown_batch', batch_name FROM rows WHERE batch_name IS NULL OR NOT known_batch
+UNION ALL SELECT participant_id, batch_name, 'no_email', email FROM rows WHERE email IS NULL OR trim(email) = ''
+"""
+
+WEAR_SPAN_OVERVIEW_SQL = _with(_SELECTION, _KEYLIST) + r"""
+, listed AS (
+  SELECT e.body, regexp_replace(e.body, '\s+$', '') AS trimmed
+  FROM export_files e WHERE e.file_path IN (SELECT file_path FROM selection WHERE export_type = 'dailies')
+),
+arrays AS (
+  SELECT CASE
+    WHEN starts_with(ltrim(body), '[') AND json_valid(body) AND json_type(body) = 'ARRAY' THEN body
+    WHEN starts_with(trimmed, '{') AND ends_with(trimmed, '[]') AND json_valid('[' || left(trimmed, length(trimmed) - 2) || ']')
+      THEN '[' || left(trimmed, length(trimmed) - 2) || ']'
+  END AS arr
+  FROM listed
+),
+recs AS (SELECT unnest(json_extract(arr, '$[*]')) AS rec FROM arrays WHERE arr IS NOT NULL),
+days AS (SELECT DISTINCT rec->>'userAccessToken' AS token, rec->>'calendarDate' AS cal FROM recs),
+pairs AS (SELECT DISTINCT participant_id, token FROM keylist WHERE token IS NOT NULL),
+per_pair AS (
+  SELECT p.participant_id, p.token, count(DISTINCT d.cal) AS days_with_data, min(d.cal) AS lo, max(d.cal) AS hi
+  FROM pairs p LEFT JOIN days d ON d.token = p.token GROUP BY p.participant_id, p.token
+)
+SELECT participant_id, token, days_with_data, min(lo) OVER (PARTITION BY participant_id) AS min_date,
+       max(hi) OVER (PARTITION BY participant_id) AS max_date
+FROM per_pair
+"""
+
 REFERENCE_SQL = {
     "roster_enrolled": ROSTER_ENROLLED_SQL,
     "parse_loan_dates": PARSE_LOAN_DATES_SQL,
@@ -341,6 +387,8 @@ REFERENCE_SQL = {
     "export_parse_summary": EXPORT_PARSE_SUMMARY_SQL,
     "export_type_daily_volume": EXPORT_TYPE_DAILY_VOLUME_SQL,
     "device_loan_conflicts": DEVICE_LOAN_CONFLICTS_SQL,
+    "roster_validation": ROSTER_VALIDATION_SQL,
+    "wear_span_overview": WEAR_SPAN_OVERVIEW_SQL,
     "files_outside_loan": FILES_OUTSIDE_LOAN_SQL,
     "first_data_latency": FIRST_DATA_LATENCY_SQL,
     "participant_completeness": PARTICIPANT_COMPLETENESS_SQL,
