@@ -80,23 +80,20 @@ def coverage_cell_status(lines: DataFrame) -> DataFrame:
     )
 
 
+def bounded_report_dates(lines: DataFrame) -> list:
+    """The sorted report dates, at most :data:`MAX_REPORT_DAYS` of them: a calendar's worth reaches the driver."""
+    dates = [r["date"] for r in report_dates(lines).orderBy("date").limit(MAX_REPORT_DAYS + 1).collect()]
+    if len(dates) > MAX_REPORT_DAYS:
+        raise ValueError(f"more than {MAX_REPORT_DAYS} report dates")
+    return dates
+
+
 def coverage_overview_columns(lines: DataFrame) -> DataFrame:
     """Ordered column list of the wide report: six fixed columns, then the report dates ascending."""
-    spark = lines.sparkSession
-    fixed = spark.createDataFrame(
-        [(i + 1, c) for i, c in enumerate(WIDE_FIXED_COLUMNS)], "position int, column_name string"
+    names = WIDE_FIXED_COLUMNS + [d.isoformat() for d in bounded_report_dates(lines)]
+    return lines.sparkSession.createDataFrame(
+        [(i + 1, c) for i, c in enumerate(names)], "position int, column_name string"
     )
-    dates = report_dates(lines).select(
-        (F.dense_rank().over(_date_order()) + len(WIDE_FIXED_COLUMNS)).cast("int").alias("position"),
-        F.date_format("date", "yyyy-MM-dd").alias("column_name"),
-    )
-    return fixed.unionByName(dates)
-
-
-def _date_order():
-    from pyspark.sql import Window
-
-    return Window.orderBy("date")
 
 
 def overview_sort_rank(lines: DataFrame) -> DataFrame:
@@ -152,11 +149,9 @@ def coverage_overview_wide(lines: DataFrame, dates: list | None = None) -> DataF
     ``dates`` defaults to the report dates; the list is bounded by
     :data:`MAX_REPORT_DAYS`, so only a calendar's worth of values reaches the driver.
     """
-    if dates is None:
-        dates = [r["date"] for r in report_dates(lines).orderBy("date").limit(MAX_REPORT_DAYS + 1).collect()]
+    dates = bounded_report_dates(lines) if dates is None else sorted(dates)
     if len(dates) > MAX_REPORT_DAYS:
         raise ValueError(f"more than {MAX_REPORT_DAYS} report dates")
-    dates = sorted(dates)
     cells = [
         F.when(F.array_contains("present_dates", F.lit(d)), F.lit("yes")).otherwise(F.lit("")).alias(d.isoformat())
         for d in dates
