@@ -362,6 +362,75 @@ SELECT participant_id, token, days_with_data, min(lo) OVER (PARTITION BY partici
 FROM per_pair
 """
 
+# Linked dailies records with a usable heart-rate object, one row per non-null sample.
+_SAMPLES = r"""
+hr_listed AS (
+  SELECT e.body, regexp_replace(e.body, '\s+$', '') AS trimmed
+  FROM export_files e WHERE e.file_path IN (SELECT file_path FROM selection WHERE export_type = 'dailies')
+),
+hr_arrays AS (
+  SELECT CASE
+    WHEN starts_with(ltrim(body), '[') AND json_valid(body) AND json_type(body) = 'ARRAY' THEN body
+    WHEN starts_with(trimmed, '{') AND ends_with(trimmed, '[]') AND json_valid('[' || left(trimmed, length(trimmed) - 2) || ']')
+      THEN '[' || left(trimmed, length(trimmed) - 2) || ']'
+  END AS arr
+  FROM hr_listed
+),
+hr_recs AS (SELECT unnest(json_extract(arr, '$[*]')) AS rec FROM hr_arrays WHERE arr IS NOT NULL),
+hr_objects AS (
+  SELECT rec->>'userAccessToken' AS token, TRY_CAST(rec->>'startTimeInSeconds' AS BIGINT) AS start,
+         rec->'timeOffsetHeartRateSamples' AS obj
+  FROM hr_recs
+  WHERE json_type(rec->'timeOffsetHeartRateSamples') = 'OBJECT'
+    AND regexp_full_match(rec->>'startTimeInSeconds', '-?[0-9]+')
+),
+hr_usable AS (
+  SELECT token, start, obj, json_keys(obj) AS ks FROM hr_objects
+  WHERE len(json_keys(obj)) = len(list_distinct(json_keys(obj)))
+    AND len(list_filter(json_keys(obj), lambda k: NOT regexp_full_match(k, '-?[0-9]+'))) = 0
+),
+hr_entries AS (
+  SELECT token, start, k, json_extract_string(obj, '$."' || k || '"') AS v
+  FROM (SELECT token, start, obj, unnest(ks) AS k FROM hr_usable)
+),
+samples AS (
+  SELECT p.participant_id, e.token, to_timestamp(e.start + CAST(e.k AS BIGINT)) AS measured_at,
+         timezone('Europe/Amsterdam', to_timestamp(e.start + CAST(e.k AS BIGINT))) AS local_time,
+         CAST(e.v AS INTEGER) AS hr
+  FROM hr_entries e JOIN (SELECT DISTINCT participant_id, token FROM keylist WHERE token IS NOT NULL) p ON p.token = e.token
+  WHERE e.v IS NOT NULL AND regexp_full_match(e.v, '-?[0-9]+')
+)"""
+
+HOURLY_HR_COUNTS_DISTINCT_SQL = _with(_SELECTION, _KEYLIST, _SAMPLES) + """
+, instants AS (
+  SELECT DISTINCT participant_id, token, measured_at, CAST(local_time AS DATE) AS date, CAST(hour(local_time) AS INTEGER) AS hour
+  FROM samples
+),
+days AS (SELECT DISTINCT participant_id, token, date FROM instants),
+counts AS (SELECT participant_id, token, date, hour, count(*) AS n FROM instants GROUP BY ALL)
+SELECT d.participant_id, d.token, d.date, CAST(h.hour AS INTEGER) AS hour, coalesce(c.n, 0) AS measurements
+FROM days d CROSS JOIN (SELECT unnest(range(24)) AS hour) h
+LEFT JOIN counts c ON c.participant_id = d.participant_id AND c.token = d.token AND c.date = d.date AND c.hour = h.hour
+"""
+
+HEART_RATE_DAILY_STATS_SQL = _with(_SELECTION, _KEYLIST, _SAMPLES) + """
+, kept AS (
+  SELECT participant_id, measured_at, max(hr) AS hr, any_value(local_time) AS local_time FROM samples GROUP BY ALL
+)
+SELECT participant_id, CAST(local_time AS DATE) AS date, count(*) AS samples, min(hr) AS min_hr, max(hr) AS max_hr,
+       avg(hr) AS mean_hr, min(local_time) AS first_time, max(local_time) AS last_time
+FROM kept GROUP BY participant_id, CAST(local_time AS DATE)
+"""
+
+WEARABLE_PRESENCE_DAYS_SQL = _with(_SELECTION, _KEYLIST, _SAMPLES) + """
+, days AS (SELECT DISTINCT participant_id, CAST(local_time AS DATE) AS date FROM samples),
+people AS (SELECT DISTINCT participant_id FROM keylist)
+SELECT p.participant_id, CAST(CASE WHEN count(d.date) >= 1 THEN 1 ELSE 0 END AS BIGINT) AS total_files_present,
+       count(d.date) AS days_present, min(d.date) AS first_date, max(d.date) AS last_date
+FROM people p LEFT JOIN days d ON d.participant_id IS NOT DISTINCT FROM p.participant_id
+GROUP BY p.participant_id
+"""
+
 REFERENCE_SQL = {
     "roster_enrolled": ROSTER_ENROLLED_SQL,
     "parse_loan_dates": PARSE_LOAN_DATES_SQL,
@@ -389,6 +458,9 @@ REFERENCE_SQL = {
     "device_loan_conflicts": DEVICE_LOAN_CONFLICTS_SQL,
     "roster_validation": ROSTER_VALIDATION_SQL,
     "wear_span_overview": WEAR_SPAN_OVERVIEW_SQL,
+    "hourly_hr_counts_distinct": HOURLY_HR_COUNTS_DISTINCT_SQL,
+    "heart_rate_daily_stats": HEART_RATE_DAILY_STATS_SQL,
+    "wearable_presence_days": WEARABLE_PRESENCE_DAYS_SQL,
     "files_outside_loan": FILES_OUTSIDE_LOAN_SQL,
     "first_data_latency": FIRST_DATA_LATENCY_SQL,
     "participant_completeness": PARTICIPANT_COMPLETENESS_SQL,
