@@ -151,6 +151,26 @@ def export_snapshot_write(spark: SparkSession, root: str) -> DataFrame:
     return read_export_snapshots(spark, store)
 
 
+def write_type_snapshots(records: DataFrame, store: str, run_date: dt.date) -> None:
+    """Store consolidated records of every export type under (run_date, export_type).
+
+    A rerun on the same day replaces that day's type partitions only; earlier days stay.
+    """
+    rows = records.withColumn("run_date", F.lit(run_date))
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_date", "export_type")
+        .parquet(store)
+    )
+
+
+def read_type_snapshots(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(store).select(
+        "run_date", "export_type", "file_name", "file_date", "fields"
+    )
+
+
 # Typed dailies
 
 

@@ -93,3 +93,15 @@ def test_morning_run_without_exports_keeps_wearable_lines(spark, small_dir):
     assert hourly.count() == people and hourly.where("token IS NOT NULL OR date IS NOT NULL").count() == 0
     span = spark.read.options(header="true", sep=";").csv(paths.span_overview)
     assert "days_with_data" in span.columns
+
+
+def test_type_snapshots_one_partition_per_type_and_day(spark, small_dir):
+    study = Study.load(spark, small_dir)
+    store = work_dir(spark, "test-type-snapshots")
+    stores.write_type_snapshots(study.all_records, store, dt.date(2026, 4, 5))
+    stores.write_type_snapshots(study.all_records, store, dt.date(2026, 4, 6))
+    stores.write_type_snapshots(study.all_records, store, dt.date(2026, 4, 6))
+    back = stores.read_type_snapshots(spark, store)
+    per_type = {r[0]: r[1] for r in study.all_records.groupBy("export_type").count().collect()}
+    got = {(r[0], r[1]): r[2] for r in back.groupBy("run_date", "export_type").count().collect()}
+    assert got == {(d, t): n for d in (dt.date(2026, 4, 5), dt.date(2026, 4, 6)) for t, n in per_type.items()}
