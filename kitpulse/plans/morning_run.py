@@ -25,7 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitpulse.operators import coverage, exports, inventory, linking, report, wearables
-from kitpulse.plans.stores import overwrite_partitions, read_export_snapshots, write_export_snapshot
+from kitpulse.plans.stores import (
+    overwrite_partitions,
+    read_export_snapshots,
+    write_export_snapshot,
+    write_type_snapshots,
+)
 from kitpulse.session import work_dir
 from kitpulse.sources.tables import StudyTables
 from kitpulse.sources.text import write_csv
@@ -44,6 +49,10 @@ class RunPaths:
     def snapshots(self) -> str:
         return f"{self.root}/exports/dailies"
 
+    @property
+    def all_types(self) -> str:
+        return f"{self.root}/exports/all_types"
+
     @property
     def unreadable(self) -> str:
         return f"{self.root}/exports/unreadable"
@@ -80,15 +89,23 @@ def morning_run(
     paths: RunPaths,
     run_date: dt.date,
     since: dt.date | None = None,
+    all_types: bool = False,
 ) -> DataFrame:
-    """Run the four steps for ``run_date`` and return the long report built from stored outputs."""
+    """Run the four steps for ``run_date`` and return the long report built from stored outputs.
+
+    With ``all_types`` the first step also stores every export type under
+    (run date, type) and reports unreadable files of all types, once each.
+    """
     if since is None:
         since = tables.measurement_weeks.agg(F.min("export_start_date")).first()[0]
 
     # 1. Consolidate exports.
     dailies = exports.consolidate_daily_exports(tables.export_files, since)
     write_export_snapshot(dailies, paths.snapshots, run_date)
-    bad = exports.unparseable_exports(tables.export_files, (exports.DAILIES,), since)
+    if all_types:
+        write_type_snapshots(exports.consolidate_exports(tables.export_files, exports.EXPORT_TYPES, since), paths.all_types, run_date)
+    types = exports.EXPORT_TYPES if all_types else (exports.DAILIES,)
+    bad = exports.unparseable_exports(tables.export_files, types, since)
     overwrite_partitions(bad.withColumn("run_date", F.lit(run_date)), paths.unreadable, "run_date")
 
     # 2. Wearable statistics from the stored snapshot.

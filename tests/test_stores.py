@@ -15,7 +15,7 @@ from kitpulse.sources.text import NULL_TOKENS, scan_csv_strings, write_csv
 
 
 def _bag(df):
-    return collections.Counter(tuple(r) for r in df.collect())
+    return collections.Counter(tuple(tuple(x) if isinstance(x, list) else x for x in r) for r in df.collect())
 
 
 def test_batch_refresh_replaces_only_its_batch_and_is_idempotent(spark, small_dir):
@@ -105,3 +105,14 @@ def test_type_snapshots_one_partition_per_type_and_day(spark, small_dir):
     per_type = {r[0]: r[1] for r in study.all_records.groupBy("export_type").count().collect()}
     got = {(r[0], r[1]): r[2] for r in back.groupBy("run_date", "export_type").count().collect()}
     assert got == {(d, t): n for d in (dt.date(2026, 4, 5), dt.date(2026, 4, 6)) for t, n in per_type.items()}
+
+
+def test_morning_run_with_all_types_stores_each_type(spark, small_dir):
+    from kitpulse.plans import morning_run
+
+    tables = StudyTables.load(spark, small_dir)
+    paths = morning_run.RunPaths(work_dir(spark, "test-all-types-run"))
+    lines = morning_run.morning_run(spark, tables, paths, dt.date(2026, 4, 6), all_types=True)
+    assert _bag(lines) == _bag(Study(tables).lines)
+    stored = stores.read_type_snapshots(spark, paths.all_types).select("export_type").distinct().count()
+    assert stored == Study(tables).all_records.select("export_type").distinct().count()
