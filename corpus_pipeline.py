@@ -8,8 +8,10 @@ lost executor costs at most one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kitpulse.llm import quality, simhash, winnowing
+from kitpulse.llm import pieces, quality, secrets, simhash, winnowing
+from kitpulse.llm.jobs import tokenizer_file
 from kitpulse.llm.texts import stored
 
 
@@ -28,10 +30,23 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
     return winnowing.decontaminate(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
+def secret_scans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Masks the secrets in every text; no document is dropped."""
+    return secrets.mask_secrets(docs, secrets.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
+
+
+def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Adds the token ids of every text, which take its place."""
+    model = pieces.read_model(tokenizer_file("piece_bpe_32k.model"))
+    return docs.withColumn("token_ids", pieces.encode(F.col("text"), model)).drop("text")
+
+
 STAGES = [
     ("quality_rules", quality_rules),
     ("near_duplicates", near_duplicates),
     ("benchmark_decontamination", benchmark_decontamination),
+    ("secret_scans", secret_scans),
+    ("token_ids", token_ids),
 ]
 
 

@@ -1,11 +1,16 @@
-"""One job per text operator: reads the tables below ``root`` and returns the result rows."""
+"""One job per text operator: reads the tables below ``root`` and returns the result rows.
+
+Tokenizer files are read from the folder that the environment variable TOKENIZER_DIR names.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitpulse.llm import licenses, quality, simhash, winnowing
+from kitpulse.llm import language, licenses, pieces, quality, secrets, simhash, toxicity, urls, warc, winnowing
 from kitpulse.llm.texts import plain_words, row_key
 
 
@@ -13,6 +18,71 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def fold(parts: int) -> Column:
+    """A fixed split of the documents by id into ``parts``; null for null ids."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archives every page, repeated payloads as revisits, and returns the records read back."""
+    return warc.archive_pages(table(spark, root, "pages").select("page_id", "url", "html"), "2026-01-01 00:00:00")[1]
+
+
+def token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Token ids of every document, their number, and whether they decode to its text."""
+    model = pieces.read_model(tokenizer_file("piece_bpe_32k.model"))
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    coded = docs.withColumn("token_ids", pieces.encode(F.col("text"), model))
+    back = coded.withColumn("decoded", pieces.decode(F.col("token_ids"), model))
+    return back.select(
+        "doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip")
+    )
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Rule and verdict for the URL of every page."""
+    return urls.filter_urls(table(spark, root, "pages").select("page_id", "url")).select(
+        "page_id", "host", "path", "rule", "verdict", "block_score"
+    )
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned without the labels of a held-out third."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    scored = toxicity.score_documents(docs, table(spark, root, "labels"), fold(3) != 1)
+    held_out = F.coalesce(fold(3) == 1, F.lit(False))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def secret_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Counts, places and a digest of the secrets in every document."""
+    ranks = secrets.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    found = table(spark, root, "documents").select("doc_id", secrets.secret_spans(F.col("text"), ranks).alias("spans"))
+    kinds = F.array(*[F.lit(k) for k in secrets.KINDS])
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+
+    counts = [
+        F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("bigint").alias(f"n_{kind}") for i, kind in enumerate(secrets.KINDS)
+    ]
+    base = joined(F.filter("spans", lambda s: s["kind"] < 3))
+    return found.select("doc_id", *counts, F.sha2(base.cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    docs = table(spark, root, "documents")
+    models = language.train(docs.where(fold(4) != 2))
+    found = docs.select("doc_id", language.identify(F.col("text"), models).alias("found"))
+    held_out = F.coalesce(fold(4) == 2, F.lit(False)).alias("held_out")
+    return found.select("doc_id", held_out, F.col("found.language").alias("lang_pred"), "found.score", "found.accepted")
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     found = simhash.near_duplicates(table(spark, root, "documents"))
