@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 STUDY_TIME_ZONE = "Europe/Amsterdam"
 
-_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 # d-M-yyyy or d/M/yyyy (one separator throughout), optionally ' H:mm' or ' H:mm:ss'.
-_DAY_FIRST = r"^([0-9]{1,2})([-/])([0-9]{1,2})\2([0-9]{4})(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?$"
+_DAY_FIRST = r"^([0-9]{1,2})([-/])([0-9]{1,2})\2([0-9]{4})(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -84,12 +84,14 @@ def parse_records(body: Column | str) -> Column:
     """
     b = _col(body)
     text = repaired_text(b)
-    parsed = F.from_json(protect_numbers(text), RECORDS_TYPE, JSON_OPTIONS)
+    # Inside one more array, anything before or after the body's own array breaks the parse.
+    wrapped = F.concat(F.lit("["), protect_numbers(text), F.lit("]"))
+    parsed = F.from_json(wrapped, f"array<{RECORDS_TYPE}>", JSON_OPTIONS)
     records = F.transform(
-        F.filter(parsed, lambda m: m.isNotNull()),
+        F.filter(F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0))), lambda m: m.isNotNull()),
         lambda m: F.transform_values(F.map_filter(m, lambda k, v: v.isNotNull()), lambda k, v: unprotect_value(v)),
     )
-    is_array = F.ltrim(text).startswith("[")
+    is_array = text.rlike(r"^\s*\[")
     return F.when(b == "", F.array().cast(RECORDS_TYPE)).when(is_array, records)
 
 
@@ -123,19 +125,23 @@ def sample_object(text: Column | str) -> Column:
 def sample_defect(text: Column | str) -> Column:
     """Why a present sample object cannot be expanded, or null when it can.
 
-    'repeated_key' when a key occurs twice, 'bad_key' for a key that is not an
-    integer, 'not_object' when the text is no JSON object at all. Null values
+    'repeated_key' when a key occurs twice, also when written differently
+    (``15`` and ``015``), 'bad_key' for a key that is not an integer, 'not_object' when the text is no JSON object at all. Null values
     inside the object are fine; a missing text is not a defect.
     """
     t = _col(text)
     m = sample_object(t)
     keys = F.map_keys(m)
-    bad_key = F.exists(keys, lambda k: ~k.rlike(r"^-?[0-9]+$") | k.try_cast("bigint").isNull())
+    bad_key = F.exists(keys, lambda k: ~k.rlike(r"^-?[0-9]+\z") | k.try_cast("bigint").isNull())
     return (
         F.when(t.isNull(), F.lit(None).cast("string"))
         .when(m.isNull(), F.lit("not_object"))
         .when(F.size(keys) != F.size(F.array_distinct(keys)), F.lit("repeated_key"))
         .when(bad_key, F.lit("bad_key"))
+        .when(
+            F.size(keys) != F.size(F.array_distinct(F.transform(keys, lambda k: k.try_cast("bigint")))),
+            F.lit("repeated_key"),
+        )
     )
 
 

@@ -132,11 +132,9 @@ def silent_devices(assignments: DataFrame, day_files: DataFrame) -> DataFrame:
 def unassigned_device_files(inventory: DataFrame, assignments: DataFrame) -> DataFrame:
     """Files of units no loan names, per family, unit and folder day (undated included)."""
     lent = assignments.select("device_id", "family").distinct()
-    return (
-        inventory.join(lent, ["device_id", "family"], "left_anti")
-        .groupBy("family", "device_id", "file_date")
-        .agg(F.count(F.lit(1)).alias("files"))
-    )
+    # Counted first: a unit that floods the store then joins with one row per day.
+    counted = inventory.groupBy("family", "device_id", "file_date").agg(F.count(F.lit(1)).alias("files"))
+    return counted.join(lent, ["device_id", "family"], "left_anti").select("family", "device_id", "file_date", "files")
 
 
 def files_outside_loan(assignments: DataFrame, day_files: DataFrame) -> DataFrame:

@@ -145,7 +145,7 @@ def consolidate_exports(
     rows = decoded_files(export_files, types, since).select(
         base_name("file_path").alias("file_name"), "file_date", F.inline(typed_records())
     )
-    keyed = rows.withColumn("k", fields_text("fields"))
+    keyed = rows.withColumn("k", F.sha2(fields_text("fields").cast("binary"), 256))
     return keyed.dropDuplicates(["export_type", "file_name", "file_date", "k"]).select(*RECORD_COLUMNS)
 
 
@@ -160,11 +160,7 @@ def unparseable_exports(
     since: dt.date | None = DEFAULT_SINCE,
 ) -> DataFrame:
     """Selected files that are neither a JSON array nor repairable, with their largest listed size."""
-    return (
-        latest_decoded_files(export_files, types, since)
-        .where(F.col("kind") == KIND_FAILED)
-        .select("file_path", "size_bytes")
-    )
+    return file_classes(export_files, types, since).where(F.col("kind") == KIND_FAILED).select("file_path", "size_bytes")
 
 
 def file_classes(
@@ -172,10 +168,22 @@ def file_classes(
     types: tuple[str, ...] | list[str] = EXPORT_TYPES,
     since: dt.date | None = DEFAULT_SINCE,
 ) -> DataFrame:
-    """One row per selected path: file_date, its types, largest size, body class and record count."""
-    return latest_decoded_files(export_files, types, since).select(
-        "file_path", "file_date", "types", "size_bytes", "kind", F.coalesce(F.size("records"), F.lit(0)).alias("records")
+    """One row per selected path: file_date, its types, largest size, body class and record count.
+
+    Bodies are classed where they are read; only the class and count of each
+    listing row are shuffled, and the latest-landed row speaks for its path.
+    """
+    files = selected_files(export_files.select("file_path", "size_bytes", "modified_at", "object_id", "body"), types, since)
+    decoded = spread(files).withColumn("records", parse_records("body"))
+    found = F.struct(body_kind("body", "records").alias("kind"), F.coalesce(F.size("records"), F.lit(0)).alias("records"))
+    classed = decoded.select("file_path", "file_date", "types", "size_bytes", "modified_at", "object_id", found.alias("found"))
+    latest = classed.groupBy("file_path").agg(
+        F.first("file_date").alias("file_date"),
+        F.first("types").alias("types"),
+        F.max("size_bytes").alias("size_bytes"),
+        F.max_by("found", F.struct("modified_at", "object_id")).alias("found"),
     )
+    return latest.select("file_path", "file_date", "types", "size_bytes", "found.kind", "found.records")
 
 
 def export_parse_summary(export_files: DataFrame, since: dt.date | None = DEFAULT_SINCE) -> DataFrame:
@@ -250,6 +258,7 @@ def orphan_export_tokens(records: DataFrame, keylist: DataFrame) -> DataFrame:
     known = bounded_broadcast(keylist.where(F.col("token").isNotNull()).select("token").distinct())
     return (
         records.withColumn("token", F.col("fields").getItem("userAccessToken"))
+        .where(F.col("token").isNotNull())
         .join(known, "token", "left_anti")
         .groupBy("token")
         .agg(

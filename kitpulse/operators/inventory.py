@@ -37,8 +37,8 @@ def path_summary(sensor_files: DataFrame) -> DataFrame:
     """
     return sensor_files.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("replicas"),
-        F.count_distinct("size_bytes").alias("sizes"),
-        F.count_distinct("modified_at").alias("stamps"),
+        F.size(F.collect_set("size_bytes")).cast("bigint").alias("sizes"),
+        F.size(F.collect_set("modified_at")).cast("bigint").alias("stamps"),
         F.max("size_bytes").alias("max_size"),
         F.min("modified_at").alias("first_seen"),
     ).withColumn("all_empty", F.col("max_size") == 0)

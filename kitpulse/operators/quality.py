@@ -7,14 +7,15 @@ people at once and accounts linked to several people.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitpulse.functions.dates import parse_day_first
+from kitpulse.operators.graph import connected_components
 from kitpulse.operators.linking import filter_enrolled
 from kitpulse.session import checkpoint_root
 
-IMEI_PATTERN = r"^[0-9]{15}$"
+IMEI_PATTERN = r"^[0-9]{15}\z"
 
 
 def roster_validation(roster: DataFrame, tracker_keys: DataFrame, measurement_weeks: DataFrame) -> DataFrame:
@@ -129,38 +130,16 @@ def shared_links(keylist: DataFrame, assignments: DataFrame) -> DataFrame:
     return units.unionByName(tokens).where(F.col("participant_id").isNotNull()).join(people.distinct(), "participant_id").distinct()
 
 
-def shared_device_components(keylist: DataFrame, assignments: DataFrame, max_iterations: int = 100) -> DataFrame:
+def shared_device_components(keylist: DataFrame, assignments: DataFrame) -> DataFrame:
     """Clusters of participants joined by shared units or tokens (components of two or more).
 
-    Connected components on the bipartite graph of participants and links by
-    alternating minimum-label propagation: each link takes the smallest label
-    of its participants, each participant the smallest label of its links.
-    Pairs within a link are never formed, so a unit shared by many people costs
-    one row per person. Lineage is cut with a reliable checkpoint per round.
+    Connected components of the graph of participants and links. Pairs within a
+    link are never formed, so a unit shared by many people costs one row per
+    person. A cluster is named by its smallest participant.
     """
-    spark: SparkSession = keylist.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(keylist.sparkSession)
     edges = shared_links(keylist, assignments).checkpoint()
-    labels = edges.select("participant_id").distinct().withColumn("label", F.col("participant_id")).checkpoint()
-    for _ in range(max_iterations):
-        link_label = edges.join(labels, "participant_id").groupBy("link").agg(F.min("label").alias("link_label"))
-        proposed = edges.join(link_label, "link").groupBy("participant_id").agg(F.min("link_label").alias("proposed"))
-        updated = (
-            labels.join(proposed, "participant_id", "left")
-            .select("participant_id", F.least("label", F.coalesce("proposed", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "participant_id").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_iterations} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return (
-        labels.join(sizes, "label")
-        .where(F.col("size") >= 2)
-        .select("participant_id", F.col("label").alias("component_id"), "size")
-    )
+    found = connected_components(edges.select("participant_id", "link")).withColumnRenamed("node", "participant_id")
+    people = found.join(edges.select("participant_id").distinct(), "participant_id", "left_semi")
+    sizes = people.groupBy("component").agg(F.min("participant_id").alias("component_id"), F.count(F.lit(1)).alias("size"))
+    return people.join(sizes.where("size >= 2"), "component").select("participant_id", "component_id", "size")

@@ -3,7 +3,7 @@
 The report is kept long: one line per participant and lent unit plus one
 wearable line, each with its totals and the sorted list of days it delivered
 on. The wide, one-column-per-day form people read is a single pivot at the
-end over an explicit, bounded date list.
+end over the days that occur.
 """
 
 from __future__ import annotations
@@ -29,8 +29,6 @@ LINE_COLUMNS = [
 ]
 WIDE_FIXED_COLUMNS = ["participant_id", "email", "device_id", "short_code", "total_files_present", "sensor_type"]
 PRESENT, MISSING = "present", "missing"
-# Largest number of day columns the wide report accepts.
-MAX_REPORT_DAYS = 3660
 
 
 def coverage_overview_long(loan_totals: DataFrame, wearable_presence: DataFrame, label: str = WEARABLE) -> DataFrame:
@@ -58,40 +56,28 @@ def report_dates(lines: DataFrame) -> DataFrame:
 def coverage_cell_status(lines: DataFrame) -> DataFrame:
     """One row per report line and report date: 'present' or 'missing' (also outside the loan).
 
-    Each line expands over the span of report dates (two scalars reach the
-    driver) and an equi-join keeps the report dates themselves; no cartesian
-    product is planned. The lines are checkpointed first, so the report is
-    computed once for both passes.
+    The report dates, four bytes each, travel to every line as one sorted array,
+    so only days that occur are expanded, however far apart they lie. The lines are
+    checkpointed first, so the report is computed once for both passes.
     """
     checkpoint_root(lines.sparkSession)
     lines = lines.select(*LINE_KEY, "present_dates").checkpoint()
-    dates = report_dates(lines)
-    lo, hi = dates.agg(F.min("date"), F.max("date")).first()
-    if lo is None:
-        days = F.array().cast("array<date>")
-    else:
-        days = F.sequence(F.lit(lo), F.lit(hi))
-    spread = lines.select(*LINE_KEY, "present_dates", F.explode(days).alias("date"))
-    return spread.join(dates, "date", "inner").select(
+    days = report_dates(lines).agg(F.array_sort(F.collect_set("date")).alias("days")).withColumn("all", F.lit(1))
+    spread = lines.withColumn("all", F.lit(1)).join(F.broadcast(days), "all")
+    return spread.select(*LINE_KEY, "present_dates", F.explode("days").alias("date")).select(
         *LINE_KEY,
         "date",
         F.when(F.array_contains("present_dates", F.col("date")), PRESENT).otherwise(MISSING).alias("status"),
     )
 
 
-def bounded_report_dates(lines: DataFrame) -> list:
-    """The sorted report dates, at most :data:`MAX_REPORT_DAYS` of them: a calendar's worth reaches the driver."""
-    dates = [r["date"] for r in report_dates(lines).orderBy("date").limit(MAX_REPORT_DAYS + 1).collect()]
-    if len(dates) > MAX_REPORT_DAYS:
-        raise ValueError(f"more than {MAX_REPORT_DAYS} report dates")
-    return dates
-
-
 def coverage_overview_columns(lines: DataFrame) -> DataFrame:
     """Ordered column list of the wide report: six fixed columns, then the report dates ascending."""
-    names = WIDE_FIXED_COLUMNS + [d.isoformat() for d in bounded_report_dates(lines)]
-    return lines.sparkSession.createDataFrame(
-        [(i + 1, c) for i, c in enumerate(names)], "position int, column_name string"
+    days = report_dates(lines).agg(F.array_sort(F.collect_set("date")).alias("days"))
+    fixed = F.array(*[F.lit(c) for c in WIDE_FIXED_COLUMNS])
+    names = F.concat(fixed, F.transform("days", lambda d: d.cast("string")))
+    return days.select(F.posexplode(names).alias("position", "column_name")).select(
+        (F.col("position") + 1).alias("position"), "column_name"
     )
 
 
@@ -142,20 +128,16 @@ def wearable_sensor_alignment(static_calendar: DataFrame, static_presence: DataF
     )
 
 
-def coverage_overview_wide(lines: DataFrame, dates: list | None = None) -> DataFrame:
-    """The report people read: fixed columns, then one 'yes'-or-blank column per date, sorted.
+def coverage_overview_wide(lines: DataFrame) -> DataFrame:
+    """The report people read: fixed columns, then one 'yes'-or-blank column per report date, sorted.
 
-    ``dates`` defaults to the report dates; the list is bounded by
-    :data:`MAX_REPORT_DAYS`, so only a calendar's worth of values reaches the driver.
+    The column names reach the driver as text, so a date beyond Python's calendar is a column like any other.
     """
-    dates = bounded_report_dates(lines) if dates is None else sorted(dates)
-    if len(dates) > MAX_REPORT_DAYS:
-        raise ValueError(f"more than {MAX_REPORT_DAYS} report dates")
-    cells = [
-        F.when(F.array_contains("present_dates", F.lit(d)), F.lit("yes")).otherwise(F.lit("")).alias(d.isoformat())
-        for d in dates
-    ]
-    ordered = lines.orderBy(*[F.col(k).asc_nulls_last() for k in LINE_KEY])
+    names = [r["column_name"] for r in coverage_overview_columns(lines).orderBy("position").collect()]
+    days = names[len(WIDE_FIXED_COLUMNS) :]
+    shown = lines.withColumn("shown", F.transform("present_dates", lambda d: d.cast("string")))
+    cells = [F.when(F.array_contains("shown", d), "yes").otherwise("").alias(d) for d in days]
+    ordered = shown.orderBy(*[F.col(k).asc_nulls_last() for k in LINE_KEY])
     return ordered.select(*WIDE_FIXED_COLUMNS, *cells)
 
 

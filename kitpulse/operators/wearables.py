@@ -156,8 +156,12 @@ def daily_sample_totals(hourly: DataFrame) -> DataFrame:
 
 def wearable_presence_days(hourly: DataFrame, keylist: DataFrame) -> DataFrame:
     """Per key-list participant: days with at least one sample, the 0/1 flag and the first and last day."""
-    present = daily_sample_totals(hourly).where(F.col("present") & F.col("date").isNotNull())
-    per_person = present.groupBy("participant_id").agg(
+    return presence_days(daily_sample_totals(hourly).where("present"), keylist)
+
+
+def presence_days(days: DataFrame, keylist: DataFrame) -> DataFrame:
+    """:func:`wearable_presence_days` from distinct (participant_id, date) rows with a sample."""
+    per_person = days.where(F.col("date").isNotNull()).groupBy("participant_id").agg(
         F.count(F.lit(1)).alias("days_present"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),

@@ -8,12 +8,14 @@ publishes results built on stale input:
    beside it);
 2. compute wearable statistics from that snapshot and store the span overview
    and the hourly counts as dated ';' text files;
-3. inventory the sensor store, stored partitioned by folder day;
+3. inventory the sensor store;
 4. build the completeness report from the stored outputs and publish the wide
    report, replacing the previous one.
 
-Every write replaces only the run date's partition, so a rerun on the same day
-replaces that day's outputs. Any failing write raises and stops the run.
+The key list, the roster rows that need mending and the sample objects that
+cannot be read are stored as well. Every run date has its own folder in each
+table and a rerun overwrites it as a whole, so nothing of an earlier run on that
+day stays. Any failing write raises and stops the run.
 """
 
 from __future__ import annotations
@@ -24,9 +26,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitpulse.operators import coverage, exports, inventory, linking, report, wearables
+from kitpulse.operators import coverage, exports, inventory, linking, quality, report, wearables
 from kitpulse.plans.stores import (
-    overwrite_partitions,
+    overwrite_part,
     read_export_snapshots,
     write_export_snapshot,
     write_type_snapshots,
@@ -69,13 +71,25 @@ class RunPaths:
     def inventory(self) -> str:
         return f"{self.root}/sensors/inventory"
 
+    @property
+    def keylist(self) -> str:
+        return f"{self.root}/keylist"
+
+    @property
+    def quarantine(self) -> str:
+        return f"{self.root}/roster/quarantine"
+
+    @property
+    def sample_defects(self) -> str:
+        return f"{self.root}/wearable/sample_defects"
+
     @property
     def report(self) -> str:
         return f"{self.root}/report/wide"
 
 
 def _dated_csv(df: DataFrame, path: str, run_date: dt.date) -> None:
-    overwrite_partitions(df.withColumn("run_date", F.lit(run_date)).coalesce(1), path, "run_date", fmt="csv", **_CSV)
+    overwrite_part(df, path, "run_date", run_date.isoformat(), fmt="csv", **_CSV)
 
 
 def read_dated_csv(spark: SparkSession, path: str, schema: str, run_date: dt.date) -> DataFrame:
@@ -90,11 +104,13 @@ def morning_run(
     run_date: dt.date,
     since: dt.date | None = None,
     all_types: bool = False,
+    batch: str | None = None,
 ) -> DataFrame:
     """Run the four steps for ``run_date`` and return the long report built from stored outputs.
 
     With ``all_types`` the first step also stores every export type under
-    (run date, type) and reports unreadable files of all types, once each.
+    (run date, type) and reports unreadable files of all types, once each. With
+    ``batch`` the report covers the people of that batch only.
     """
     if since is None:
         since = tables.measurement_weeks.agg(F.min("export_start_date")).first()[0]
@@ -106,24 +122,31 @@ def morning_run(
         write_type_snapshots(exports.consolidate_exports(tables.export_files, exports.EXPORT_TYPES, since), paths.all_types, run_date)
     types = exports.EXPORT_TYPES if all_types else (exports.DAILIES,)
     bad = exports.unparseable_exports(tables.export_files, types, since)
-    overwrite_partitions(bad.withColumn("run_date", F.lit(run_date)), paths.unreadable, "run_date")
+    overwrite_part(bad, paths.unreadable, "run_date", run_date.isoformat())
 
     # 2. Wearable statistics from the stored snapshot.
     snapshot = read_export_snapshots(spark, paths.snapshots).where(F.col("run_date") == F.lit(run_date)).drop("run_date")
     keylist_b = linking.keylist_with_batch(
         tables.roster, tables.wearable_accounts, tables.pseudonym_keys, tables.tracker_keys, tables.measurement_weeks
     )
+    if batch is not None:
+        keylist_b = keylist_b.where(F.col("batch_name") == batch)
     keylist = keylist_b.select(*linking.KEYLIST_COLUMNS)
+    write_csv(keylist, paths.keylist, sep=";")
+    invalid = quality.roster_validation(tables.roster, tables.tracker_keys, tables.measurement_weeks)
+    overwrite_part(invalid, paths.quarantine, "run_date", run_date.isoformat())
+    overwrite_part(wearables.sample_map_defects(snapshot), paths.sample_defects, "run_date", run_date.isoformat())
     samples = wearables.heart_rate_samples(snapshot, keylist)
     _dated_csv(wearables.wear_span_overview(snapshot, keylist), paths.span_overview, run_date)
     _dated_csv(wearables.hourly_hr_counts(samples, keylist), paths.hourly_counts, run_date)
 
     # 3. Sensor inventory.
-    overwrite_partitions(inventory.sensor_file_inventory(tables.sensor_files), paths.inventory, "file_date")
+    overwrite_part(inventory.sensor_file_inventory(tables.sensor_files), paths.inventory, "run_date", run_date.isoformat())
 
     # 4. Report from stored outputs.
     hourly = read_dated_csv(spark, paths.hourly_counts, wearables.HOURLY_SCHEMA, run_date)
-    inv = spark.read.schema(INVENTORY_SCHEMA).parquet(paths.inventory).select(*inventory.INVENTORY_COLUMNS)
+    stored = spark.read.schema(f"{INVENTORY_SCHEMA}, run_date date").parquet(paths.inventory)
+    inv = stored.where(F.col("run_date") == F.lit(run_date)).select(*inventory.INVENTORY_COLUMNS)
     assignments = linking.device_assignments(keylist_b, tables.measurement_weeks)
     totals = coverage.loan_totals(assignments, inventory.device_day_files(inv))
     lines = report.coverage_overview_long(totals, wearables.wearable_presence_days(hourly, keylist))

@@ -1,13 +1,13 @@
 """Stored tables: the key-list store, dated export snapshots and typed dailies.
 
-Writes that replace part of a table use dynamic partition overwrite, so only
-the partitions present in the written rows change and a rerun of the same
-batch or day replaces its rows instead of adding to them.
+A run date or batch has a folder of its own, which a rerun overwrites as a
+whole, so its old rows go even when no new ones come.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,22 +44,35 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: str, fmt: str =
     )
 
 
+def overwrite_part(
+    df: DataFrame, path: str, column: str, value: str, fmt: str = "parquet", by: tuple[str, ...] = (), **options: str
+) -> None:
+    """Replace the rows of ``column`` = ``value`` in the table at ``path`` with ``df``, which may be empty."""
+    writer = df.drop(column).write.mode("overwrite").option("partitionOverwriteMode", "static").options(**options)
+    writer.partitionBy(*by).format(fmt).save(f"{path}/{column}={quote(value, safe=' ')}")
+
+
 # Key-list store, partitioned by batch
 
 
 def refresh_keylist_batches(keylist_with_batch: DataFrame, store: str, batches: list[str]) -> None:
     """Rebuild the key-list rows of ``batches`` in the store; other batches stay as they are."""
-    rows = keylist_with_batch.where(F.col("batch_name").isin(batches)).select(*KEYLIST_STORE_COLUMNS)
+    rows = keylist_with_batch.where(F.col("batch_name").isin(batches)).select(*KEYLIST_STORE_COLUMNS).checkpoint()
     overwrite_partitions(rows, store, "batch_name")
+    held = {r["batch_name"] for r in rows.select("batch_name").distinct().collect()}
+    for batch in set(batches) - held:
+        overwrite_part(rows.where(F.lit(False)), store, "batch_name", batch)
 
 
 def read_keylist_store(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(store).select(*KEYLIST_STORE_COLUMNS)
+    schema = ", ".join(f"`{c}` string" for c in KEYLIST_STORE_COLUMNS)
+    return spark.read.schema(schema).parquet(store).select(*KEYLIST_STORE_COLUMNS)
 
 
 def keylist_batch_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Refresh every batch of the study once into a fresh key-list store and return the store."""
     study = Study.load(spark, root)
+    checkpoint_root(spark)
     store = work_dir(spark, "keylist-store")
     batches = [r["batch_name"] for r in study.tables.measurement_weeks.select("batch_name").distinct().collect()]
     refresh_keylist_batches(study.keylist_with_batch, store, batches)
@@ -130,7 +143,7 @@ def keylist_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 def write_export_snapshot(records: DataFrame, store: str, run_date: dt.date) -> None:
     """Store consolidated records under ``run_date``; a same-day rerun replaces that day only."""
-    overwrite_partitions(records.withColumn("run_date", F.lit(run_date)), store, "run_date")
+    overwrite_part(records, store, "run_date", run_date.isoformat())
 
 
 SNAPSHOT_SCHEMA = "export_type string, file_name string, file_date date, fields map<string,string>, run_date date"
@@ -154,15 +167,9 @@ def export_snapshot_write(spark: SparkSession, root: str) -> DataFrame:
 def write_type_snapshots(records: DataFrame, store: str, run_date: dt.date) -> None:
     """Store consolidated records of every export type under (run_date, export_type).
 
-    A rerun on the same day replaces that day's type partitions only; earlier days stay.
+    A rerun on the same day replaces that day only; earlier days stay.
     """
-    rows = records.withColumn("run_date", F.lit(run_date))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date", "export_type")
-        .parquet(store)
-    )
+    overwrite_part(records, store, "run_date", run_date.isoformat(), by=("export_type",))
 
 
 def read_type_snapshots(spark: SparkSession, store: str) -> DataFrame:
@@ -177,8 +184,9 @@ def read_type_snapshots(spark: SparkSession, store: str) -> DataFrame:
 def dailies_typed(spark: SparkSession, root: str) -> DataFrame:
     """Consolidated dailies with a declared schema, stored partitioned by landing day and read back."""
     path = work_dir(spark, "dailies-typed")
-    overwrite_partitions(wearables.dailies_typed(Study.load(spark, root).dailies), path, "file_date")
-    df = spark.read.parquet(path)
+    typed = wearables.dailies_typed(Study.load(spark, root).dailies)
+    overwrite_partitions(typed, path, "file_date")
+    df = spark.read.schema(typed.schema).parquet(path)
     return df.select(
         "file_name",
         F.col("file_date").cast("date").alias("file_date"),

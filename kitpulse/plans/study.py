@@ -87,7 +87,7 @@ class Study:
 
     @cached_property
     def wearable_presence(self) -> DataFrame:
-        return wearables.wearable_presence_days(self.hourly, self.keylist)
+        return wearables.presence_days(self.samples.select("participant_id", "date").distinct(), self.keylist)
 
     # Report
     @cached_property

@@ -44,14 +44,15 @@ def streaming_hourly_hr_counts(
             wearables.heart_rate_samples(dailies, keylist, tz)
             .select(*INSTANT_KEY, "hour", "date")
             .dropDuplicates(INSTANT_KEY)
+            .checkpoint()
         )
         stored = read_if_exists(spark, instants_table, INSTANTS_SCHEMA)
         dates = instants.select("date").distinct()
         existing = stored.join(dates, "date", "left_semi")
         fresh = instants.join(existing.select(*INSTANT_KEY), INSTANT_KEY, "left_anti").checkpoint()
         fresh.write.mode("append").partitionBy("date").parquet(instants_table)
-        touched = fresh.select("date").distinct()
-        current = read_if_exists(spark, instants_table, INSTANTS_SCHEMA).join(touched, "date", "left_semi")
+        # Every date of the batch is counted again: after a crash between the two stores its instants are no longer new.
+        current = read_if_exists(spark, instants_table, INSTANTS_SCHEMA).join(dates, "date", "left_semi")
         counts = wearables.hourly_hr_counts_distinct(current).select(
             "participant_id", "token", "hour", "measurements", "date"
         )
