@@ -25,7 +25,7 @@ from kitpulse.functions.exports import (
     fields_text,
     parse_records,
 )
-from kitpulse.functions.dates import parse_iso_date
+from kitpulse.functions.dates import STUDY_TIME_ZONE, parse_iso_date
 from kitpulse.functions.paths import base_name, first_iso_date
 from kitpulse.operators.joins import bounded_broadcast
 from kitpulse.session import spread
@@ -253,6 +253,26 @@ def late_export_files(records: DataFrame) -> DataFrame:
     )
 
 
+def export_delivery_lag(export_files: DataFrame, since: dt.date | None = DEFAULT_SINCE, tz: str = STUDY_TIME_ZONE) -> DataFrame:
+    """How long after a calendar day began its first version landed, per export type and token.
+
+    The delay runs from local midnight, in whole seconds rounded down; it is
+    negative for records that landed before their day began. Replicas and resends
+    never make a day later. Only token, day and landing time are shuffled.
+    """
+    files = spread(selected_files(export_files.select("file_path", "modified_at", "body"), EXPORT_TYPES, since))
+    rows = files.withColumn("records", parse_records("body")).select("modified_at", F.inline(typed_records()))
+    first = (
+        rows.select("export_type", F.col("fields").getItem("userAccessToken").alias("token"), calendar_date().alias("calendar_date"), "modified_at")
+        .where("token IS NOT NULL AND calendar_date IS NOT NULL")
+        .groupBy("export_type", "token", "calendar_date")
+        .agg(F.min("modified_at").alias("first_landed_at"))
+    )
+    midnight = F.convert_timezone(F.lit(tz), F.lit("UTC"), F.col("calendar_date").cast("timestamp_ntz"))
+    began = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), midnight)
+    return first.withColumn("delay_seconds", F.unix_seconds("first_landed_at") - began)
+
+
 def orphan_export_tokens(records: DataFrame, keylist: DataFrame) -> DataFrame:
     """Tokens sending records that no key-list row names, with their volume and landing span."""
     known = bounded_broadcast(keylist.where(F.col("token").isNotNull()).select("token").distinct())

@@ -203,6 +203,11 @@ def late_export_files(spark: SparkSession, root: str) -> DataFrame:
     return exports.late_export_files(Study.load(spark, root).all_records)
 
 
+def export_delivery_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Landing delay of each calendar day's first version, per export type and token."""
+    return exports.export_delivery_lag(StudyTables.load(spark, root).export_files)
+
+
 def orphan_export_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Tokens sending data that belong to nobody in the key list."""
     s = Study.load(spark, root)

@@ -125,3 +125,22 @@ def test_listing_spreads_a_narrow_tree(spark, tmp_path):
     files = list_files(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
     assert {(r.file_path, r.size_bytes) for r in files} == {(f"/studyzone/home/store/{i:02d}/a b.txt", i) for i in range(24)}
     assert len({r.task for r in files}) > 1
+
+
+def test_delivery_lag_from_local_midnight(spark):
+    def landed(day, hour):
+        return dt.datetime(2026, 3, day, hour, tzinfo=dt.timezone.utc)
+
+    def body(day):
+        return '[{"userAccessToken":"t","calendarDate":"%s"},{"calendarDate":"2026-03-01"},{"userAccessToken":"t"}]' % day
+
+    path = "/watch/2026-03-30/Dailies_1.json"
+    rows = [
+        (path, landed(28, 6), body("2026-03-27")),
+        (path, landed(30, 5), body("2026-03-29")),
+        (path, landed(31, 5), body("2026-03-29")),
+        (path, landed(10, 0), body("2026-03-11")),
+    ]
+    files = spark.createDataFrame(rows, "file_path string, modified_at timestamp, body string")
+    got = {str(r.calendar_date): r.delay_seconds for r in exports.export_delivery_lag(files).collect()}
+    assert got == {"2026-03-27": 111600, "2026-03-29": 108000, "2026-03-11": -82800}
