@@ -188,7 +188,9 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
     batch_schema = pa.schema(
         [("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())]
     )
-    places = index.select("file", "offset", "length").repartition("file").sortWithinPartitions("file", "offset")
+    # A task per file or so: the entries are small, but each stands for a page.
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, index.select("file").distinct().count())
+    places = index.select("file", "offset", "length").repartition(tasks, "file").sortWithinPartitions("file", "offset")
     return places.mapInArrow(read, RECORD)
 
 
