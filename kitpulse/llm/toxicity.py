@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
@@ -47,26 +48,27 @@ def word_set(text: str | None) -> set[str]:
     return found
 
 
-def telling_words(words: list[set[str]], toxic: np.ndarray) -> list[str]:
-    """The words that are significantly more or less common in toxic documents than in all."""
-    every = Counter(w for doc in words for w in doc)
-    bad = Counter(w for doc, t in zip(words, toxic, strict=True) if t for w in doc)
-    names = sorted(w for w, n in every.items() if n >= MIN_DOCS)
-    expected = np.array([every[w] for w in names]) * toxic.sum() / max(1, len(words))
-    off = np.abs(np.array([bad[w] for w in names]) - expected) / np.sqrt(expected + 1)
-    return [w for w, z in zip(names, off, strict=True) if z >= MIN_ERRORS]
-
-
-def fit_classifier(words: list[set[str]], toxic: np.ndarray, prior: float) -> dict[str, float]:
+def fit_classifier(words: Iterable[set[str]], toxic: np.ndarray, prior: float) -> dict[str, float]:
     """Word weights that minimise the non-negative risk; the bias stands under the empty word.
 
     ``toxic`` marks the confirmed documents, all others are unlabelled; ``prior`` is
-    the share of toxic documents among those.
+    the share of toxic documents among those. Only words that are significantly more
+    or less common in toxic documents than in all become features.
     """
-    vocabulary = {w: i for i, w in enumerate(telling_words(words, toxic))}
-    held = [[vocabulary[w] for w in doc if w in vocabulary] for doc in words]
-    column = np.fromiter((i for doc in held for i in doc), np.int64)
+    numbers: dict[str, int] = {}
+    held = [np.fromiter((numbers.setdefault(w, len(numbers)) for w in doc), np.int32) for doc in words]
+    names = list(numbers)
+    column = np.concatenate([np.zeros(0, np.int32), *held])
     row = np.repeat(np.arange(len(held)), [len(doc) for doc in held])
+    every = np.bincount(column, minlength=len(names))
+    expected = every * toxic.sum() / max(1, len(held))
+    off = np.abs(np.bincount(column[toxic[row]], minlength=len(names)) - expected) / np.sqrt(expected + 1)
+    kept = np.flatnonzero((every >= MIN_DOCS) & (off >= MIN_ERRORS))
+    vocabulary = [names[i] for i in kept]
+    slot = np.full(len(names), -1)
+    slot[kept] = np.arange(len(kept))
+    column = slot[column]
+    row, column = row[column >= 0], column[column >= 0]
     size = len(vocabulary)
     weight, bias = np.zeros(size), 0.0
     first, second = np.zeros(size + 1), np.zeros(size + 1)
@@ -86,11 +88,11 @@ def fit_classifier(words: list[set[str]], toxic: np.ndarray, prior: float) -> di
         second = 0.999 * second + 0.001 * gradient**2
         move = RATE * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
         weight, bias = weight - move[:-1], bias - move[-1]
-    return {BIAS: float(bias)} | {w: float(weight[i]) for w, i in vocabulary.items()}
+    return {BIAS: float(bias)} | dict(zip(vocabulary, weight.tolist(), strict=True))
 
 
 def _fit_member(rows: pd.DataFrame) -> pd.DataFrame:
-    model = fit_classifier([word_set(t) for t in rows["text"]], rows["toxic"].to_numpy(bool), float(rows["prior"].iloc[0]))
+    model = fit_classifier((word_set(t) for t in rows["text"]), rows["toxic"].to_numpy(bool), float(rows["prior"].iloc[0]))
     return pd.DataFrame({"word": list(model), "weight": list(model.values())})
 
 
