@@ -145,8 +145,8 @@ def sample_defect(text: Column | str) -> Column:
     )
 
 
-def sample_entries(text: Column | str) -> Column:
-    """Usable samples as ``map<bigint,int>`` (null beats kept), null when the object is defective or missing."""
+def sample_entries(text: Column | str, value_type: str = "int") -> Column:
+    """Usable samples by whole-number offset (null values kept), null when the object is defective or missing."""
     m = sample_object(text)
-    typed = F.transform_values(F.transform_keys(m, lambda k, v: k.cast("bigint")), lambda k, v: v.try_cast("int"))
+    typed = F.transform_values(F.transform_keys(m, lambda k, v: k.cast("bigint")), lambda k, v: v.try_cast(value_type))
     return F.when(sample_defect(text).isNull() & m.isNotNull(), typed)

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kitpulse.operators.inventory import with_path_fields
+
 ASSIGNMENT_KEY = [
     "participant_id",
     "email",
@@ -252,3 +254,23 @@ def batch_completeness_summary(assignments_with_batch: DataFrame, day_files: Dat
         F.avg(share).cast("double").alias("mean_share"),
         F.sum("total_files_present").cast("bigint").alias("total_files"),
     )
+
+
+def participant_file_manifest(assignments: DataFrame, sensor_files: DataFrame) -> DataFrame:
+    """The stored files of each participant's lent units, one row per person, role and path.
+
+    ``shared`` marks files that also belong to someone else, because the unit's loans
+    overlap. Loans are matched to unit-days first and files join by unit and day,
+    so a unit that floods the store spreads over its days.
+    """
+    stored = sensor_files.groupBy("file_path").agg(F.max(F.struct("modified_at", "size_bytes"))["size_bytes"].alias("size_bytes"))
+    files = with_path_fields(stored).where("device_id IS NOT NULL AND file_date IS NOT NULL")
+    days = files.select("family", "device_id", "file_date").distinct().withColumn("files", F.lit(1))
+    unit_day = ["family", "device_id", "file_date"]
+    held = assignment_days(assignments, days).withColumnRenamed("date", "file_date")
+    held = held.select("participant_id", "sensor_type", *unit_day).distinct()
+    person = F.struct("participant_id")
+    shared = held.groupBy(*unit_day).agg((F.min(person) != F.max(person)).alias("shared"))
+    return held.join(shared, unit_day).join(files, unit_day).select(
+        "participant_id", "sensor_type", "file_path", "device_id", "file_date", "size_bytes", "shared"
+    )

@@ -80,7 +80,7 @@ def decoded_files(
     since: dt.date | None = DEFAULT_SINCE,
 ) -> DataFrame:
     """Selected listing rows with their parsed ``records`` and body ``kind``."""
-    files = spread(selected_files(export_files.select("file_path", "size_bytes", "body"), types, since))
+    files = spread(selected_files(export_files.select("file_path", "size_bytes", "modified_at", "body"), types, since))
     return files.withColumn("records", parse_records("body")).withColumn("kind", body_kind("body", "records")).drop("body")
 
 
@@ -136,15 +136,28 @@ def export_records_raw(
     return rows.select("export_type", "file_path", "file_date", F.col("record_no").cast("int"), "fields")
 
 
+def listed_records(
+    export_files: DataFrame,
+    types: tuple[str, ...] | list[str] = EXPORT_TYPES,
+    since: dt.date | None = DEFAULT_SINCE,
+) -> DataFrame:
+    """Every record of every listed file with its landing time and position, repeats included.
+
+    For jobs whose result repeats cannot change: they save the exchange of whole
+    records that consolidation needs.
+    """
+    return decoded_files(export_files, types, since).select(
+        base_name("file_path").alias("file_name"), "file_date", "modified_at", F.inline(typed_records())
+    )
+
+
 def consolidate_exports(
     export_files: DataFrame,
     types: tuple[str, ...] | list[str] = EXPORT_TYPES,
     since: dt.date | None = DEFAULT_SINCE,
 ) -> DataFrame:
     """Consolidated records of the given types: one row per distinct (type, file_name, file_date, fields)."""
-    rows = decoded_files(export_files, types, since).select(
-        base_name("file_path").alias("file_name"), "file_date", F.inline(typed_records())
-    )
+    rows = listed_records(export_files, types, since)
     keyed = rows.withColumn("k", F.sha2(fields_text("fields").cast("binary"), 256))
     return keyed.dropDuplicates(["export_type", "file_name", "file_date", "k"]).select(*RECORD_COLUMNS)
 

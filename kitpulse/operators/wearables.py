@@ -23,6 +23,16 @@ from kitpulse.operators.joins import bounded_broadcast
 from kitpulse.session import checkpoint_root
 
 SAMPLES_FIELD = "timeOffsetHeartRateSamples"
+# Each signal's export type and the record field that holds its samples.
+SIGNALS = {
+    "heart_rate": ("dailies", SAMPLES_FIELD),
+    "stress": ("stress", "timeOffsetStressLevelValues"),
+    "spo2": ("pulseox", "timeOffsetSpo2Values"),
+    "respiration": ("respiration", "timeOffsetEpochToBreaths"),
+}
+SIGNAL_TYPES = tuple(export_type for export_type, _ in SIGNALS.values())
+# Export types that the table of wearable days is joined from.
+DAY_TYPES = ("dailies", "sleep", "usermetric", "bodycomposition")
 HOURLY_COLUMNS = ["participant_id", "token", "date", "hour", "measurements"]
 HOURLY_SCHEMA = "participant_id string, token string, date date, hour int, measurements bigint"
 
@@ -33,7 +43,12 @@ def _field(name: str) -> F.Column:
 
 def _long(name: str) -> F.Column:
     v = _field(name)
-    return F.when(v.rlike(r"^-?[0-9]+$"), v.try_cast("bigint"))
+    return F.when(v.rlike(r"^-?[0-9]+\z"), v.try_cast("bigint"))
+
+
+def _double(name: str) -> F.Column:
+    v = _field(name)
+    return F.when(v.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"), v.try_cast("double"))
 
 
 def record_id() -> F.Column:
@@ -282,3 +297,80 @@ def dailies_typed(dailies: DataFrame) -> DataFrame:
         _long("restingHeartRateInBeatsPerMinute").try_cast("int").alias("resting_hr"),
         sample_entries(_field(SAMPLES_FIELD)).alias("samples"),
     )
+
+
+def _with_signal(records: DataFrame) -> DataFrame:
+    """Records of the signals' export types with ``signal`` and its sample object as text."""
+    kinds = [
+        F.when(F.col("export_type") == export_type, F.struct(F.lit(signal).alias("signal"), _field(field).alias("object")))
+        for signal, (export_type, field) in SIGNALS.items()
+    ]
+    return records.withColumn("kind", F.coalesce(*kinds)).where("kind IS NOT NULL").select("*", "kind.*").drop("kind")
+
+
+def wearable_signal_series(records: DataFrame, keylist: DataFrame, tz: str = STUDY_TIME_ZONE) -> DataFrame:
+    """One value per participant, signal and instant; of several the largest.
+
+    Resends and repeated records merge in the aggregation, so ``records`` need not be consolidated.
+    """
+    recs = linked_records(_with_signal(records), keylist).select(
+        "participant_id", "signal", _long("startTimeInSeconds").alias("start"), sample_entries("object", "double").alias("samples")
+    )
+    samples = recs.where("start IS NOT NULL").select("participant_id", "signal", "start", F.inline(F.map_entries("samples")))
+    values = samples.where("value IS NOT NULL").groupBy("participant_id", "signal", (F.col("start") + F.col("key")).alias("epoch"))
+    return values.agg(F.max("value").alias("value")).select(
+        "participant_id",
+        "signal",
+        F.timestamp_seconds("epoch").alias("measured_at"),
+        epoch_to_local(F.col("epoch"), tz).alias("local_time"),
+        "value",
+    )
+
+
+def signal_sample_defects(records: DataFrame) -> DataFrame:
+    """Records of all signals whose sample object cannot be expanded, with the reason."""
+    return (
+        _with_signal(records)
+        .select(
+            "signal",
+            "file_name",
+            "file_date",
+            _field("summaryId").alias("summary_id"),
+            _field("userAccessToken").alias("token"),
+            sample_defect("object").alias("defect"),
+        )
+        .where(F.col("defect").isNotNull())
+        .distinct()
+    )
+
+
+def wearable_day_table(records: DataFrame, keylist: DataFrame) -> DataFrame:
+    """One row per participant and calendar day with the day's summary values of all export types.
+
+    Of the versions of a summary the one over the longest duration counts, then the latest
+    landed, then the last in its file; where several are left, each column takes
+    its largest value. ``records`` has the landing time and position of each record.
+    """
+    values = {
+        "steps": ("dailies", _long("steps")),
+        "distance_meters": ("dailies", _double("distanceInMeters")),
+        "active_kilocalories": ("dailies", _long("activeKilocalories")),
+        "resting_hr": ("dailies", _long("restingHeartRateInBeatsPerMinute").try_cast("int")),
+        "sleep_seconds": ("sleep", _long("durationInSeconds")),
+        "vo2_max": ("usermetric", _double("vo2Max")),
+        "weight_grams": ("bodycomposition", _long("weightInGrams")),
+    }
+    summary = ["participant_id", "date", "export_type"]
+    version = ["duration", "modified_at", "record_no"]
+    rows = linked_records(records.where(F.col("export_type").isin(*DAY_TYPES)), keylist).select(
+        "participant_id",
+        parse_iso_date(_field("calendarDate")).alias("date"),
+        "export_type",
+        _long("durationInSeconds").alias("duration"),
+        "modified_at",
+        "record_no",
+        *[F.when(F.col("export_type") == export_type, value).alias(name) for name, (export_type, value) in values.items()],
+    )
+    versions = rows.where("date IS NOT NULL").groupBy(*summary, *version).agg(*[F.max(v).alias(v) for v in values])
+    best = versions.groupBy(*summary).agg(F.max_by(F.struct(*values), F.struct(*version)).alias("best"))
+    return best.groupBy("participant_id", "date").agg(*[F.max(f"best.{v}").alias(v) for v in values])

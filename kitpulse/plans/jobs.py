@@ -335,6 +335,32 @@ def participant_followup_list(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Data for analysis
+
+
+def participant_file_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Stored sensor files per participant."""
+    s = Study.load(spark, root)
+    return coverage.participant_file_manifest(s.assignments, s.tables.sensor_files)
+
+
+def wearable_signal_series(spark: SparkSession, root: str) -> DataFrame:
+    """Heart rate, stress, blood oxygen and respiration per participant and instant."""
+    s = Study.load(spark, root)
+    return wearables.wearable_signal_series(exports.listed_records(s.tables.export_files, wearables.SIGNAL_TYPES), s.keylist)
+
+
+def signal_sample_defects(spark: SparkSession, root: str) -> DataFrame:
+    """Records of all signals with unusable sample objects."""
+    return wearables.signal_sample_defects(exports.listed_records(_tables(spark, root).export_files, wearables.SIGNAL_TYPES))
+
+
+def wearable_day_table(spark: SparkSession, root: str) -> DataFrame:
+    """Daily wearable summaries per participant."""
+    s = Study.load(spark, root)
+    return wearables.wearable_day_table(exports.listed_records(s.tables.export_files, wearables.DAY_TYPES), s.keylist)
+
+
 # Bookkeeping checks
 
 
