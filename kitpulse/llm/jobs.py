@@ -36,11 +36,9 @@ def token_ids(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of every document, their number, and whether they decode to its text."""
     model = pieces.read_model(tokenizer_file("piece_bpe_32k.model"))
     docs = table(spark, root, "documents").select("doc_id", "text")
-    coded = docs.withColumn("token_ids", pieces.encode(F.col("text"), model))
-    back = coded.withColumn("decoded", pieces.decode(F.col("token_ids"), model))
-    return back.select(
-        "doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip")
-    )
+    coded = docs.withColumn("coded", pieces.encode_and_decode(F.col("text"), model))
+    same = F.col("coded.decoded").eqNullSafe(F.col("text"))
+    return coded.select("doc_id", F.size("coded.token_ids").alias("n_tokens"), "coded.token_ids", same.alias("round_trip"))
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:

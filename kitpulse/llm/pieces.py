@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 BLANK = "▁"
 BASE = np.uint64(0x9E3779B97F4A7C15)
 # Substrings looked up at once.
-CELLS = 2_000_000
+CELLS = 500_000
 # Score of a character without a piece, below that of the worst piece; it becomes its UTF-8 bytes.
 UNKNOWN_PENALTY = 10.0
 
@@ -204,16 +204,24 @@ def encode_parts(parts: list[str], table: PieceTable) -> tuple[np.ndarray, np.nd
 
 def encode_batch(texts: pa.Array, table: PieceTable) -> pa.ListArray:
     """Token ids of every text; null for null, none for empty texts."""
-    cut = table.cut.findall
-    parts = [cut((" " + t.as_py()).replace(" ", BLANK)) if t.is_valid and len(t.as_py()) else [] for t in texts]
+    # Parts become numbers text by text, so only the distinct ones stay in memory as strings.
     numbers: dict[str, int] = {}
-    uses = np.fromiter((numbers.setdefault(p, len(numbers)) for text in parts for p in text), np.int64)
+    parts = [np.zeros(0, np.int32)]
+    for t in texts:
+        text = t.as_py()
+        cut = table.cut.findall((" " + text).replace(" ", BLANK)) if text else []
+        parts.append(np.fromiter((numbers.setdefault(p, len(numbers)) for p in cut), np.int32, len(cut)))
+    uses = np.concatenate(parts)
     ids, starts, counts = encode_parts(list(numbers), table)
     sizes = counts[uses]
     ends = np.concatenate(([0], np.cumsum(sizes)))
-    gather = np.repeat(starts[uses] - ends[:-1], sizes) + np.arange(ends[-1])
-    offsets = ends[np.concatenate(([0], np.cumsum([len(text) for text in parts], dtype=np.int64)))].astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids[gather], pa.int32()), mask=texts.is_null())
+    out = np.empty(ends[-1], np.int32)
+    for at in range(0, len(uses), CELLS):
+        block = slice(at, at + CELLS)
+        first, last = ends[at], ends[min(at + CELLS, len(uses))]
+        out[first:last] = ids[np.repeat(starts[uses[block]] - ends[:-1][block], sizes[block]) + np.arange(first, last)]
+    offsets = ends[np.concatenate(([0], np.cumsum([len(text) for text in parts[1:]], dtype=np.int64)))].astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(out), mask=texts.is_null())
 
 
 def decode_ids(ids: np.ndarray, table: PieceTable) -> str:
@@ -222,6 +230,11 @@ def decode_ids(ids: np.ndarray, table: PieceTable) -> str:
     return joined.removeprefix(b" ").decode("utf-8", "replace")
 
 
+def decode_batch(rows: pa.ListArray, table: PieceTable) -> pa.Array:
+    """The text of every list of token ids; null for null."""
+    return pa.array((decode_ids(r.values.to_numpy(), table) if r.is_valid else None for r in rows), pa.string())
+
+
 def encode(text: Column, model: bytes) -> Column:
     """Token ids (array of int) of a text column; ``model`` is the content of a model file."""
 
@@ -241,11 +254,27 @@ def decode(ids: Column, model: bytes) -> Column:
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = load_pieces(model)
         for rows in batches:
-            yield pa.array([decode_ids(r.values.to_numpy(), table) if r.is_valid else None for r in rows], pa.string())
+            yield decode_batch(rows, table)
 
     return texts(ids)
 
 
+def encode_and_decode(text: Column, model: bytes) -> Column:
+    """Struct of ``token_ids`` and ``decoded``, the text that they give back.
+
+    The same as :func:`encode` and :func:`decode` one after the other, in one Python process with one piece table.
+    """
+
+    @F.arrow_udf("struct<token_ids:array<int>,decoded:string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = load_pieces(model)
+        for texts in batches:
+            ids = encode_batch(texts, table)
+            yield pa.StructArray.from_arrays([ids, decode_batch(ids, table)], names=["token_ids", "decoded"])
+
+    return both(text)
+
+
 def read_model(path: str) -> bytes:
     """The model file at a local ``path``, to hand to :func:`encode` and :func:`decode`."""
     with open(path, "rb") as file:
