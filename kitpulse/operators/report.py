@@ -8,9 +8,8 @@ end over the days that occur.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from kitpulse.operators.coverage import LINE_KEY
 from kitpulse.session import checkpoint_root
@@ -84,17 +83,21 @@ def coverage_overview_columns(lines: DataFrame) -> DataFrame:
 def overview_sort_rank(lines: DataFrame) -> DataFrame:
     """Dense rank of each report line by participant, sensor type, unit and return, nulls last.
 
-    Distinct line keys are range-partitioned and sorted across the cluster,
-    then numbered with ``zipWithIndex``; no window gathers all lines into one task.
+    Distinct line keys are sorted across the cluster and stored; a key's rank is its
+    place in its partition plus the keys of the partitions before. Only those sizes,
+    one row per partition, meet in one task.
     """
-    spark: SparkSession = lines.sparkSession
-    keys = lines.select(*LINE_KEY).distinct()
-    ordered = keys.orderBy(*[F.col(k).asc_nulls_last() for k in LINE_KEY])
-    ranked = ordered.rdd.zipWithIndex().map(lambda kv: (*kv[0], kv[1] + 1))
-    schema = StructType([*keys.schema.fields, StructField("line_rank", LongType(), False)])
-    rank = spark.createDataFrame(ranked, schema)
-    cond = [lines[k].eqNullSafe(rank[k]) for k in LINE_KEY]
-    return lines.join(rank, cond, "inner").select(*[lines[k] for k in LINE_KEY], rank["line_rank"])
+    checkpoint_root(lines.sparkSession)
+    keys = lines.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("copies"))
+    ordered = keys.orderBy(*[F.col(k).asc_nulls_last() for k in LINE_KEY]).checkpoint()
+    # The lower 33 bits of this id number the rows of a partition.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    placed = ordered.withColumns({"part": F.spark_partition_id(), "place": place})
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("part").agg(F.count(F.lit(1)).alias("size"))
+    offsets = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
+    ranked = placed.join(F.broadcast(offsets), "part").withColumn("line_rank", F.col("offset") + F.col("place") + 1)
+    return ranked.select(*LINE_KEY, "line_rank", F.explode(F.sequence(F.lit(1), "copies"))).drop("col")
 
 
 def participant_day_coverage(cell_status: DataFrame) -> DataFrame:

@@ -101,6 +101,30 @@ def heart_rate_samples(dailies: DataFrame, keylist: DataFrame, tz: str = STUDY_T
     )
 
 
+def sample_days(records: DataFrame, keylist: DataFrame, tz: str = STUDY_TIME_ZONE) -> DataFrame:
+    """Local days with a heart-rate sample, per participant, token and landing day, with the first landing.
+
+    ``records`` carry ``modified_at``. Each record gives its distinct days, so samples are never exploded.
+    """
+    links = key_tokens(keylist)
+    recs = linked_records(records, links).select(
+        "participant_id",
+        "token",
+        "file_date",
+        "modified_at",
+        _long("startTimeInSeconds").alias("start"),
+        F.map_entries(sample_entries(_field(SAMPLES_FIELD))).alias("samples"),
+    )
+    worn = F.filter("samples", lambda s: s["value"].isNotNull())
+    days = F.array_distinct(F.transform(worn, lambda s: F.to_date(epoch_to_local(F.col("start") + s["key"], tz))))
+    return (
+        recs.select("participant_id", "token", "file_date", "modified_at", F.explode(days).alias("date"))
+        .where("date IS NOT NULL")
+        .groupBy("participant_id", "token", "date", "file_date")
+        .agg(F.min("modified_at").alias("landed"))
+    )
+
+
 def sample_map_defects(dailies: DataFrame) -> DataFrame:
     """Dailies records whose heart-rate object cannot be expanded, with the reason."""
     return (

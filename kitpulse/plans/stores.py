@@ -16,7 +16,7 @@ from kitpulse.functions.dates import parse_day_first
 from kitpulse.operators import wearables
 from kitpulse.operators.linking import KEYLIST_COLUMNS
 from kitpulse.plans.study import Study
-from kitpulse.session import checkpoint_root, work_dir
+from kitpulse.session import checkpoint_root, read_if_exists, work_dir
 from kitpulse.sources.text import scan_csv_strings, write_csv
 
 KEYLIST_STORE_COLUMNS = ["batch_name", *KEYLIST_COLUMNS]
@@ -84,48 +84,45 @@ def keylist_batch_refresh(spark: SparkSession, root: str) -> DataFrame:
 # Participant table, merged batch after batch
 
 
-def pick_participant_rows(batch_rows: DataFrame) -> DataFrame:
-    """One key-list row per participant within a batch.
+def pick_participant_rows(keylist_with_batch: DataFrame) -> DataFrame:
+    """One key-list row per participant: what merging the batches one by one in name order leaves.
 
-    The latest parsed return wins (nulls lowest), then the smallest token, then
-    the smallest tracker IMEI, nulls lowest. The window holds one person's rows.
+    The last batch wins; within it the latest parsed return (nulls lowest), then
+    the smallest token, then the smallest tracker IMEI, nulls lowest. The window
+    holds one person's rows.
     """
     order = Window.partitionBy("participant_id").orderBy(
+        F.col("batch_name").desc_nulls_last(),
         parse_day_first("package_returned").desc_nulls_last(),
         F.col("token").asc_nulls_first(),
         F.col("gps_imei").asc_nulls_first(),
         *[F.col(c).asc_nulls_first() for c in MERGED_COLUMNS],
     )
-    return (
-        batch_rows.select(*MERGED_COLUMNS)
-        .withColumn("_n", F.row_number().over(order))
-        .where(F.col("_n") == 1)
-        .drop("_n")
-    )
+    rows = keylist_with_batch.where(F.col("participant_id").isNotNull()).select(*MERGED_COLUMNS)
+    return rows.withColumn("_n", F.row_number().over(order)).where(F.col("_n") == 1).drop("_n")
 
 
-def merge_participants(stored: DataFrame | None, batch_rows: DataFrame) -> DataFrame:
-    """Upsert a batch's key-list rows into the participant table by ``participant_id``."""
-    updates = pick_participant_rows(batch_rows)
-    if stored is None:
-        return updates
+def merge_participants(stored: DataFrame, keylist_with_batch: DataFrame) -> DataFrame:
+    """Upsert the key-list rows of new batches into the participant table by ``participant_id``."""
+    updates = pick_participant_rows(keylist_with_batch)
     kept = stored.select(*MERGED_COLUMNS).join(updates.select("participant_id"), "participant_id", "left_anti")
-    return kept.unionByName(updates)
+    return kept.select(*MERGED_COLUMNS).unionByName(updates)
+
+
+def upsert_participants(spark: SparkSession, store: str, keylist_with_batch: DataFrame) -> DataFrame:
+    """Merge new batches into the participant table at ``store``, in one rewrite, and return the table."""
+    checkpoint_root(spark)
+    schema = ", ".join(f"`{c}` string" for c in MERGED_COLUMNS)
+    merged = merge_participants(read_if_exists(spark, store, schema), keylist_with_batch).checkpoint()
+    merged.write.mode("overwrite").parquet(store)
+    return spark.read.schema(schema).parquet(store)
 
 
 def keylist_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the key list of every batch, in batch order, into a fresh participant table."""
+    """Merge the key list of every batch into a fresh participant table."""
     study = Study.load(spark, root)
-    checkpoint_root(spark)
-    store = work_dir(spark, "participants")
-    batches = sorted(r["batch_name"] for r in study.tables.measurement_weeks.select("batch_name").collect())
-    rows = study.keylist_with_batch.where(F.col("participant_id").isNotNull())
-    stored = None
-    for batch in batches:
-        merged = merge_participants(stored, rows.where(F.col("batch_name") == batch)).checkpoint()
-        merged.write.mode("overwrite").parquet(store)
-        stored = spark.read.parquet(store)
-    return stored.select(*MERGED_COLUMNS)
+    known = study.tables.measurement_weeks.select("batch_name")
+    return upsert_participants(spark, work_dir(spark, "participants"), study.keylist_with_batch.join(known, "batch_name", "left_semi"))
 
 
 # Key list as delimited text

@@ -7,7 +7,7 @@ usual missing-value spellings become null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Texts that mean "no value" in exported spreadsheets and are read as null.
@@ -66,6 +66,16 @@ def scan_csv_strings(spark: SparkSession, path: str, sep: str = ";", columns: li
 
 
 def scan_csv_typed(spark: SparkSession, path: str, types: dict[str, str], sep: str = ",") -> DataFrame:
-    """Read a headed text table as text, then cast the named columns (bad values become null)."""
+    """Read a headed text table as text, then cast the named columns (bad values become null).
+
+    Whole numbers written with a decimal point, such as ``4.0``, are integers; ``4.5`` is not.
+    """
     df = scan_csv_strings(spark, path, sep=sep)
-    return df.select([F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
+    return df.select([_typed(F.col(c), types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
+
+
+def _typed(text: Column, to: str) -> Column:
+    if to.lower() not in ("tinyint", "smallint", "int", "integer", "bigint", "long"):
+        return text.try_cast(to)
+    number = text.try_cast("decimal(38,9)")
+    return F.when(number == F.floor(number), number.try_cast(to))

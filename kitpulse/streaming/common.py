@@ -4,22 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder exists, on any Hadoop-compatible file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def touched_rows(stored: DataFrame, batch_rows: DataFrame, day: str) -> DataFrame:
+    """Rows of a table partitioned by ``day`` on the days of a micro-batch, null day included.
 
-
-def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The stored table at ``path``, or an empty one with ``schema``."""
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    The batch's few days reach the scan as literals, so only their partitions are
+    read. ``batch_rows`` is read here once more, so pass a checkpointed batch.
+    """
+    days = [r[day] for r in batch_rows.select(day).distinct().collect()]
+    touched = F.col(day).isin([d for d in days if d is not None])
+    return stored.where(touched | F.col(day).isNull() if None in days else touched)
 
 
 def run_batches(

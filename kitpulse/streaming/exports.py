@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kitpulse.functions.exports import fields_text
 from kitpulse.operators import exports
-from kitpulse.streaming.common import read_if_exists, run_batches
+from kitpulse.session import read_if_exists
+from kitpulse.streaming.common import run_batches, touched_rows
 
 RECORDS_SCHEMA = "export_type string, file_name string, file_date date, fields map<string,string>"
 UNREADABLE_SCHEMA = "file_path string, size_bytes bigint, batch_id bigint"
@@ -25,8 +26,7 @@ def new_records(batch_records: DataFrame, stored: DataFrame) -> DataFrame:
     """Records of a batch not yet in the stored table, compared on (type, file, day, fields)."""
     keys = ["export_type", "file_name", "file_date", "k"]
     incoming = batch_records.withColumn("k", fields_text("fields"))
-    touched = incoming.select("export_type", "file_date").distinct()
-    existing = stored.join(touched, ["export_type", "file_date"], "left_semi").withColumn("k", fields_text("fields"))
+    existing = touched_rows(stored, batch_records, "file_date").withColumn("k", fields_text("fields"))
     return incoming.join(existing.select(*keys), keys, "left_anti").drop("k")
 
 
@@ -47,7 +47,7 @@ def ingest_exports_incremental(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        records = exports.consolidate_exports(batch, types, since)
+        records = exports.consolidate_exports(batch, types, since).checkpoint()
         stored = read_if_exists(spark, table, RECORDS_SCHEMA)
         fresh = new_records(records, stored)
         fresh.write.mode("append").partitionBy("export_type", "file_date").parquet(table)

@@ -18,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from kitpulse.functions.dates import STUDY_TIME_ZONE
 from kitpulse.operators import exports, wearables
 from kitpulse.plans.stores import overwrite_partitions
-from kitpulse.streaming.common import read_if_exists, run_batches
+from kitpulse.session import read_if_exists
+from kitpulse.streaming.common import run_batches, touched_rows
 
 INSTANTS_SCHEMA = "participant_id string, token string, measured_at timestamp, hour int, date date"
 COUNTS_SCHEMA = "participant_id string, token string, hour int, measurements bigint, date date"
@@ -47,12 +48,11 @@ def streaming_hourly_hr_counts(
             .checkpoint()
         )
         stored = read_if_exists(spark, instants_table, INSTANTS_SCHEMA)
-        dates = instants.select("date").distinct()
-        existing = stored.join(dates, "date", "left_semi")
+        existing = touched_rows(stored, instants, "date")
         fresh = instants.join(existing.select(*INSTANT_KEY), INSTANT_KEY, "left_anti").checkpoint()
         fresh.write.mode("append").partitionBy("date").parquet(instants_table)
         # Every date of the batch is counted again: after a crash between the two stores its instants are no longer new.
-        current = read_if_exists(spark, instants_table, INSTANTS_SCHEMA).join(dates, "date", "left_semi")
+        current = touched_rows(read_if_exists(spark, instants_table, INSTANTS_SCHEMA), instants, "date")
         counts = wearables.hourly_hr_counts_distinct(current).select(
             "participant_id", "token", "hour", "measurements", "date"
         )

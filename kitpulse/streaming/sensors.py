@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kitpulse.operators.inventory import INVENTORY_COLUMNS, with_path_fields
 from kitpulse.plans.stores import overwrite_partitions
-from kitpulse.streaming.common import read_if_exists, run_batches
+from kitpulse.session import read_if_exists
+from kitpulse.streaming.common import run_batches, touched_rows
 
 INVENTORY_SCHEMA = "file_path string, device_id string, family string, first_seen timestamp, file_date date"
 COUNTS_SCHEMA = "family string, device_id string, files bigint, file_date date"
@@ -33,8 +34,7 @@ def batch_inventory(listing: DataFrame) -> DataFrame:
 
 def upsert_inventory(batch_rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The touched day partitions after merging a batch into the stored inventory by path."""
-    days = batch_rows.select("file_date").distinct()
-    current = stored.join(days, stored["file_date"].eqNullSafe(days["file_date"]), "left_semi")
+    current = touched_rows(stored, batch_rows, "file_date")
     merged = current.select(*INVENTORY_COLUMNS, "first_seen").unionByName(batch_rows)
     return merged.groupBy(*INVENTORY_COLUMNS).agg(F.min("first_seen").alias("first_seen"))
 
@@ -63,7 +63,7 @@ def sensor_inventory_incremental(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch_inventory(batch)
+        rows = batch_inventory(batch).checkpoint()
         stored = read_if_exists(spark, inventory_table, INVENTORY_SCHEMA)
         days = upsert_inventory(rows, stored).checkpoint()
         overwrite_partitions(days, inventory_table, "file_date")
