@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from kitpulse.operators import exports, report, wearables
+from kitpulse.operators import coverage, exports, report, wearables
 
 RECORDS = "export_type string, file_name string, file_date date, fields map<string,string>"
 
@@ -58,3 +58,22 @@ def test_kit_items_and_alignment_per_day(spark):
     air = calendar.where(F.dayofmonth("date") == 2)
     got = {(r.date.day, r.static_present, r.wearable_present) for r in report.wearable_sensor_alignment(calendar, air, totals).collect()}
     assert got == {(1, False, True), (2, True, False), (3, False, False)}
+
+
+def test_resent_summaries_and_their_sample_counts(spark):
+    def version(name, samples, token="t"):
+        return ("dailies", name, _day(5), {"userAccessToken": token, "calendarDate": "2026-01-04", wearables.SAMPLES_FIELD: samples})
+
+    rows = [version("a", '{"0":60,"15":61}'), version("a", None), version("b", '{"0":60}'), version("b", "{}", "once")]
+    got = wearables.export_resends(spark.createDataFrame(rows, RECORDS)).collect()
+    assert [tuple(r) for r in got] == [("t", "2026-01-04", 3, 2, 2, 0)]
+
+
+def test_batch_summary_averages_loan_shares(spark):
+    sent, end = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 5)
+    loans = [("b", f"p{i}", None, "static", unit, None, "air", sent, None, till) for i, (unit, till) in enumerate([("u", end), ("v", end), ("w", sent)])]
+    schema = "batch_name string, participant_id string, email string, sensor_type string, device_id string, short_code string, family string, sent_at timestamp_ntz, returned_at timestamp_ntz, loan_end timestamp_ntz"
+    files = [("air", "u", _day(1), 3), ("air", "u", _day(4), 1), ("air", "u", _day(5), 9), ("track", "v", _day(2), 1)]
+    days = spark.createDataFrame(files, "family string, device_id string, file_date date, files bigint")
+    got = coverage.batch_completeness_summary(spark.createDataFrame(loans, schema), days).collect()
+    assert [tuple(r) for r in got] == [("b", "static", 3, 2, 0.25, 4)]
