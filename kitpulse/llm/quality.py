@@ -5,7 +5,8 @@ Per language and source a minimum covariance determinant estimate describes the
 bulk: start from the documents closest to the medians, then repeatedly
 re-estimate mean and covariance from the documents closest by Mahalanobis
 distance, which never raises the determinant. Documents far from the estimate
-are rejected. All estimates are grouped aggregates over every document.
+are rejected. Documents with equal rates count once in the estimates, so that no
+number of copies makes a text typical; every document is judged.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ from kitpulse.operators.joins import bounded_broadcast
 SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-# Share of documents that an estimate rests on, and rounds of re-estimation.
-KEPT_SHARE, ROUNDS = 0.75, 4
-# The closest three quarters of normal data in four dimensions understate the variance by this factor.
-CONSISTENCY = 1.9
+# Share of distinct rates that an estimate rests on, and rounds of re-estimation. Half tolerates the most outliers.
+KEPT_SHARE, ROUNDS = 0.5, 4
+# The closest half of normal data in four dimensions understates the variance by this factor.
+CONSISTENCY = 2.11
 # Standard deviation that every rate has at least, so that groups of like documents reject only real differences.
 LEAST_SPREAD = (0.08, 0.15, 0.12, 0.12)
 # Documents' worth of the corpus-wide estimate mixed into each group's, which steadies small groups.
@@ -146,16 +147,17 @@ def robust_distances(rows: DataFrame, group: list[str]) -> DataFrame:
     """Adds ``d2``, the squared robust distance of each row's rates to its group.
 
     ``rows`` has the non-null grouping columns and the rates ``x0`` to ``x3``; it
-    is read once per round, so pass a stored table.
+    is read twice, so pass a stored table.
     """
-    middle = rows.groupBy(*group).agg(*[F.percentile_approx(x, 0.5).alias(f"m{i}") for i, x in enumerate(X)])
+    distinct = stored(rows.select(*group, *X).distinct(), "distinct-rates")
+    middle = distinct.groupBy(*group).agg(*[F.percentile_approx(x, 0.5).alias(f"m{i}") for i, x in enumerate(X)])
     start = middle.select(
         *group, *[f"m{i}" for i in DIMS],
         *[F.lit(LEAST_SPREAD[i] if i == j else 0.0).alias(f"l{i}{j}") for i in DIMS for j in range(i + 1)],
     )
     factors = start.checkpoint()
     for _ in range(ROUNDS):
-        far = _with_distance(rows, factors, group)
+        far = _with_distance(distinct, factors, group)
         bound = far.groupBy(*group).agg(F.percentile_approx("d2", KEPT_SHARE).alias("bound"))
         close = far.join(bounded_broadcast(bound.checkpoint()), group).where("d2 <= bound")
         moments = _moments(close, group).checkpoint()

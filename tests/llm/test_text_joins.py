@@ -121,3 +121,18 @@ def test_quality_counts_and_outliers(spark):
     kept = quality.drop_low_quality(docs)
     assert kept.columns == docs.columns and kept.count() == len(clean) + 2
     assert quality.drop_low_quality(docs.limit(0)).count() == 0
+
+
+def test_junk_that_fills_much_of_a_source_is_rejected(spark):
+    rng = random.Random(9)
+
+    def junk():  # made-up spam
+        return " ".join(w + "###" for w in prose(rng, "en", 120).split())
+
+    copied = junk()
+    texts = [(prose(rng, "en", rng.randrange(60, 300)), s) for s in ("some copies", "most copies", "mixed") for _ in range(120)]
+    clean = len(texts)
+    texts += [(copied, "some copies")] * 80 + [(copied, "most copies")] * 300 + [(junk(), "mixed") for _ in range(80)]
+    docs = spark.createDataFrame([row(i, t, "en", s) for i, (t, s) in enumerate(texts)], DOCS)
+    got = quality.quality_verdicts(docs).collect()
+    assert len(got) == len(texts) and all(r.kept == (r.doc_id < clean) for r in got)
