@@ -28,8 +28,9 @@ CONSISTENCY = 2.11
 LEAST_SPREAD = (0.08, 0.15, 0.12, 0.12)
 # Documents' worth of the corpus-wide estimate mixed into each group's, which steadies small groups.
 PRIOR_ROWS = 50
-# Squared distance from which a document is an outlier.
-CUTOFF = 45.0
+# Squared distance from which a document is an outlier: the chi-square distribution with four
+# degrees of freedom leaves one in 10,000 beyond it.
+CUTOFF = 23.51
 DIMS = range(4)
 X = [f"x{i}" for i in DIMS]
 

@@ -136,3 +136,14 @@ def test_junk_that_fills_much_of_a_source_is_rejected(spark):
     docs = spark.createDataFrame([row(i, t, "en", s) for i, (t, s) in enumerate(texts)], DOCS)
     got = quality.quality_verdicts(docs).collect()
     assert len(got) == len(texts) and all(r.kept == (r.doc_id < clean) for r in got)
+
+
+def test_heavy_repetition_is_an_outlier_where_nothing_else_repeats(spark):
+    rng = random.Random(10)
+    clean = [prose(rng, "en", rng.randrange(100, 300)) for _ in range(150)]
+    phrase = prose(rng, "en", 12)
+    repeated = [" ".join([phrase] * 4 + [prose(rng, "en", 55)]) for _ in range(3)]
+    docs = spark.createDataFrame([row(i, t) for i, t in enumerate([*clean, *repeated])], DOCS)
+    got = quality.quality_verdicts(docs).collect()
+    assert not any(r.base_failed for r in got)
+    assert all(r.kept == (r.doc_id < len(clean)) for r in got)
