@@ -5,12 +5,13 @@ Tokenizer files are read from the folder that the environment variable TOKENIZER
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitpulse.llm import language, licenses, pieces, quality, secrets, simhash, toxicity, urls, warc, winnowing
+from kitpulse.llm import codes, language, licenses, pieces, quality, secrets, simhash, toxicity, urls, warc, whitening, winnowing
 from kitpulse.llm.texts import plain_words, row_key
 
 
@@ -65,9 +66,10 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
 
-    counts = [
-        F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("bigint").alias(f"n_{kind}") for i, kind in enumerate(secrets.KINDS)
-    ]
+    def count(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{secrets.KINDS[kind]}")
+
+    counts = [count(kind) for kind in range(len(secrets.KINDS))]
     base = joined(F.filter("spans", lambda s: s["kind"] < 3))
     return found.select("doc_id", *counts, F.sha2(base.cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
 
@@ -116,3 +118,17 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     found = quality.quality_verdicts(table(spark, root, "documents"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return found.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Code and error of every embedding, the error of its label, and a digest of the codebooks."""
+    coded, books = codes.compress_vectors(table(spark, root, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.with_label_error(coded).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest whitened components of every embedding."""
+    return whitening.component_rows(*whitening.whiten(table(spark, root, "embeddings")))

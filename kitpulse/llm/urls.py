@@ -60,11 +60,11 @@ def best_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]] = RUL
 
 def url_characters(host: Column, path: Column) -> Column:
     """The characters of host and path with boundary marks, each told apart by a letter before it."""
-    marked = [
-        F.transform(F.split(F.concat(F.lit("<"), text, F.lit(">")), ""), lambda c, mark=mark: F.concat(F.lit(mark), c))
-        for mark, text in (("h", host), ("p", path))
-    ]
-    return F.concat(*marked)
+
+    def marked(mark: str, text: Column) -> Column:
+        return F.transform(F.split(F.concat(F.lit("<"), text, F.lit(">")), ""), lambda c: F.concat(F.lit(mark), c))
+
+    return F.concat(marked("h", host), marked("p", path))
 
 
 def train(labelled: DataFrame) -> PipelineModel | None:
