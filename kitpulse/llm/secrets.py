@@ -1,8 +1,9 @@
 """Secrets in documents: assignments, access keys and hex runs, and strings that a tokenizer finds random.
 
 Natural words and identifiers fall into few long tokens, random strings into many
-short ones. A long string of letters and digits with few characters per token is
-taken for a secret, unless it has the form of a known digest or identifier.
+short ones. Known digests and identifiers are taken out of a long string first, then
+the numbers and words between its separators, as paths and titles have them. If what is
+left is long enough and has few characters per token, the string is taken for a secret.
 """
 
 from __future__ import annotations
@@ -23,11 +24,17 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-# Digests (hex of the usual lengths), UUIDs, and strings without a digit or without a letter.
+# Digests (hex of the usual lengths, or base64 after the name of the method) and UUIDs.
 KNOWN = re.compile(
-    r"(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128}"
-    r"|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[^0-9]+|[^A-Za-z]+)"
+    r"(?<![A-Za-z0-9])(?:(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128}"
+    r"|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12})(?![A-Za-z0-9])"
+    r"|sha256-[A-Za-z0-9+/]{43}=|sha384-[A-Za-z0-9+/]{64}|sha512-[A-Za-z0-9+/]{86}==)"
 )
+# Numbers and words, the latter in one case but for the first letter.
+PLAIN_PART = re.compile(r"[0-9]+|[A-Za-z]?[a-z]*|[A-Z]+")
+SEPARATORS = re.compile(r"[+/_=-]+")
+# Characters that are neither, from which on a string can be a secret.
+LEAST = 14
 # Random letters and digits run to fewer characters per token than this.
 CHARS_PER_TOKEN = 2.0
 # Split pattern of the byte-level vocabularies.
@@ -41,6 +48,13 @@ def load_encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
 
 
+def is_random(string: str, encoding: tiktoken.Encoding) -> bool:
+    """Whether a long string of letters, digits and separators looks like a random one."""
+    parts = [p for p in SEPARATORS.split(KNOWN.sub("/", string)) if not PLAIN_PART.fullmatch(p)]
+    size = sum(map(len, parts))
+    return size >= LEAST and size < CHARS_PER_TOKEN * sum(len(encoding.encode_ordinary(p)) for p in parts)
+
+
 def find_secrets(text: str | None, encoding: tiktoken.Encoding) -> list[tuple[int, int, int]]:
     """Sorted (start, kind, end) of every secret; ``kind`` indexes KINDS, the end is exclusive."""
     if not text:
@@ -57,9 +71,7 @@ def find_secrets(text: str | None, encoding: tiktoken.Encoding) -> list[tuple[in
         for m in LONG.finditer(text):
             while at < len(taken) and taken[at][1] <= m.start():
                 at += 1
-            if at < len(taken) and taken[at][0] < m.end() or KNOWN.fullmatch(m[0]):
-                continue
-            if len(m[0]) < CHARS_PER_TOKEN * len(encoding.encode_ordinary(m[0])):
+            if (at == len(taken) or taken[at][0] >= m.end()) and is_random(m[0], encoding):
                 found.append((m.start(), 3, m.end()))
     return sorted(found)
 

@@ -8,6 +8,7 @@ loser tree, so the parts together hold the capture history of every URL in order
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import hashlib
 import uuid
@@ -132,7 +133,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             out = out or filesystem.open_output_stream(f"{base}/{name}", compression=None)
             offsets, lengths = [], []
             for row in batch.to_pylist():
-                date = f"{row['captured_at']:%Y-%m-%dT%H:%M:%SZ}"
+                date = f"{row['captured_at'].astimezone(dt.UTC):%Y-%m-%dT%H:%M:%SZ}"
                 record = warc_record(row["page_id"], row["url"], date, row["payload"], row["digest"], row["refers_to"])
                 member = gzip.compress(record, compresslevel=4, mtime=0)
                 out.write(member)
@@ -214,7 +215,7 @@ def archive_pages(pages: DataFrame, captured_at: str) -> tuple[DataFrame, DataFr
     column or a null there. Null html is an empty payload, a null URL an empty target; repeated rows
     are records of their own. Other columns are ignored.
     """
-    time = F.lit(captured_at).cast("timestamp")
+    time = F.lit(f"{captured_at}Z").cast("timestamp")
     if "captured_at" in pages.columns:
         time = F.coalesce(F.col("captured_at").cast("timestamp"), time)
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
