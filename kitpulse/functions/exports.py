@@ -95,6 +95,12 @@ def parse_records(body: Column | str) -> Column:
     return F.when(b == "", F.array().cast(RECORDS_TYPE)).when(is_array, records)
 
 
+def raw_records(body: Column | str) -> Column:
+    """The elements of a readable body as compact JSON text, values as written, null fields included."""
+    texts = F.from_json(protect_numbers(repaired_text(body)), "array<string>", JSON_OPTIONS)
+    return F.transform(texts, unprotect_value)
+
+
 def body_kind(body: Column | str, records: Column | str) -> Column:
     """Class of a body given its parsed records: parsed, repaired, empty or failed."""
     b, r = _col(body), _col(records)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitpulse.operators.inventory import with_path_fields
+from kitpulse.operators.linking import with_loan_interval
 
 ASSIGNMENT_KEY = [
     "participant_id",
@@ -169,6 +170,13 @@ def loan_calendar(assignments: DataFrame) -> DataFrame:
     return assignments.select(*ASSIGNMENT_KEY, F.explode(days).alias("date"))
 
 
+def loan_dates(keylist_with_batch: DataFrame, measurement_weeks: DataFrame) -> DataFrame:
+    """Distinct dates on which a participant had a kit on loan, whatever units it held."""
+    first, last = first_loan_day(), last_loan_day()
+    loans = with_loan_interval(keylist_with_batch.select("batch_name", "participant_id", "package_returned"), measurement_weeks)
+    return loans.where(first <= last).select("participant_id", F.explode(F.sequence(first, last)).alias("date")).distinct()
+
+
 def loan_days() -> F.Column:
     """Number of loan calendar days, computed without expanding the calendar."""
     n = F.date_diff(last_loan_day(), first_loan_day()) + 1
@@ -274,3 +282,36 @@ def participant_file_manifest(assignments: DataFrame, sensor_files: DataFrame) -
     return held.join(shared, unit_day).join(files, unit_day).select(
         "participant_id", "sensor_type", "file_path", "device_id", "file_date", "size_bytes", "shared"
     )
+
+
+def delivery_change_points(assignments: DataFrame, day_files: DataFrame) -> DataFrame:
+    """Per loan the day from which on its unit delivered fewer files than before, if there is one.
+
+    The loan's days are split in two where the counts lie closest to the means of their own
+    parts. ``strength`` is the share of all deviation that the split explains. Loans with one
+    count throughout, and those whose split is a rise, have no row.
+    """
+    by_loan = Window.partitionBy(*ASSIGNMENT_KEY)
+    before = by_loan.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    days = loan_day_files(assignments, day_files).select(
+        *ASSIGNMENT_KEY,
+        "date",
+        F.count(F.lit(1)).over(before).cast("double").alias("k"),
+        F.sum("files").over(before).cast("double").alias("part"),
+        F.count(F.lit(1)).over(by_loan).cast("double").alias("n"),
+        F.sum("files").over(by_loan).cast("double").alias("total"),
+        F.sum(F.col("files") * F.col("files")).over(by_loan).cast("double").alias("squares"),
+    )
+    # Whole numbers throughout, so that equal splits compare equal.
+    explained = F.pow(F.col("n") * F.col("part") - F.col("k") * F.col("total"), 2) / (F.col("k") * (F.col("n") - F.col("k")))
+    splits = days.where("k > 0").withColumn("explained", explained)
+    first = F.struct("explained", F.negative(F.unix_date("date")))
+    best = splits.groupBy(*ASSIGNMENT_KEY).agg(F.max_by(F.struct("date", "k", "part", "n", "total", "squares", "explained"), first).alias("best"))
+    found = best.select(*LINE_KEY, "best.*").select(
+        *LINE_KEY,
+        F.col("date").alias("change_date"),
+        (F.col("part") / F.col("k")).alias("mean_before"),
+        ((F.col("total") - F.col("part")) / (F.col("n") - F.col("k"))).alias("mean_after"),
+        F.try_divide("explained", F.col("n") * F.col("squares") - F.col("total") * F.col("total")).alias("strength"),
+    )
+    return found.where("mean_after < mean_before")

@@ -80,7 +80,8 @@ def decoded_files(
     since: dt.date | None = DEFAULT_SINCE,
 ) -> DataFrame:
     """Selected listing rows with their parsed ``records`` and body ``kind``."""
-    files = spread(selected_files(export_files.select("file_path", "size_bytes", "modified_at", "body"), types, since))
+    kept = [c for c in ("file_path", "size_bytes", "modified_at", "object_id", "body") if c in export_files.columns]
+    files = spread(selected_files(export_files.select(*kept), types, since))
     return files.withColumn("records", parse_records("body")).withColumn("kind", body_kind("body", "records")).drop("body")
 
 
@@ -146,20 +147,29 @@ def listed_records(
     For jobs whose result repeats cannot change: they save the exchange of whole
     records that consolidation needs.
     """
-    return decoded_files(export_files, types, since).select(
-        base_name("file_path").alias("file_name"), "file_date", "modified_at", F.inline(typed_records())
+    return records_of(decoded_files(export_files, types, since))
+
+
+def records_of(decoded: DataFrame) -> DataFrame:
+    """The records of :func:`decoded_files`, one row each."""
+    return decoded.select(
+        "file_path", base_name("file_path").alias("file_name"), "file_date", "modified_at", F.inline(typed_records())
     )
 
 
+def distinct_records(rows: DataFrame) -> DataFrame:
+    """One row per distinct (type, file_name, file_date, fields), with the ``digest`` of the fields."""
+    keyed = rows.withColumn("digest", F.sha2(fields_text("fields").cast("binary"), 256))
+    return keyed.dropDuplicates(["export_type", "file_name", "file_date", "digest"]).select(*RECORD_COLUMNS, "digest")
+
+
 def consolidate_exports(
     export_files: DataFrame,
     types: tuple[str, ...] | list[str] = EXPORT_TYPES,
     since: dt.date | None = DEFAULT_SINCE,
 ) -> DataFrame:
     """Consolidated records of the given types: one row per distinct (type, file_name, file_date, fields)."""
-    rows = listed_records(export_files, types, since)
-    keyed = rows.withColumn("k", F.sha2(fields_text("fields").cast("binary"), 256))
-    return keyed.dropDuplicates(["export_type", "file_name", "file_date", "k"]).select(*RECORD_COLUMNS)
+    return distinct_records(listed_records(export_files, types, since)).select(*RECORD_COLUMNS)
 
 
 def consolidate_daily_exports(export_files: DataFrame, since: dt.date | None = DEFAULT_SINCE) -> DataFrame:
@@ -173,7 +183,12 @@ def unparseable_exports(
     since: dt.date | None = DEFAULT_SINCE,
 ) -> DataFrame:
     """Selected files that are neither a JSON array nor repairable, with their largest listed size."""
-    return file_classes(export_files, types, since).where(F.col("kind") == KIND_FAILED).select("file_path", "size_bytes")
+    return unreadable(file_classes(export_files, types, since))
+
+
+def unreadable(classes: DataFrame) -> DataFrame:
+    """The files of :func:`file_classes` that cannot be read."""
+    return classes.where(F.col("kind") == KIND_FAILED).select("file_path", "size_bytes")
 
 
 def file_classes(
@@ -186,9 +201,12 @@ def file_classes(
     Bodies are classed where they are read; only the class and count of each
     listing row are shuffled, and the latest-landed row speaks for its path.
     """
-    files = selected_files(export_files.select("file_path", "size_bytes", "modified_at", "object_id", "body"), types, since)
-    decoded = spread(files).withColumn("records", parse_records("body"))
-    found = F.struct(body_kind("body", "records").alias("kind"), F.coalesce(F.size("records"), F.lit(0)).alias("records"))
+    return classes_of(decoded_files(export_files, types, since))
+
+
+def classes_of(decoded: DataFrame) -> DataFrame:
+    """:func:`file_classes` from files that are decoded already."""
+    found = F.struct("kind", F.coalesce(F.size("records"), F.lit(0)).alias("records"))
     classed = decoded.select("file_path", "file_date", "types", "size_bytes", "modified_at", "object_id", found.alias("found"))
     latest = classed.groupBy("file_path").agg(
         F.first("file_date").alias("file_date"),

@@ -9,11 +9,12 @@ unit is again pre-aggregated before any exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitpulse.functions.dates import epoch_to_utc_date
 from kitpulse.functions.paths import device_id_from_path, folder_date_from_path, sensor_family
+from kitpulse.session import checkpoint_root
 
 INVENTORY_COLUMNS = ["file_path", "file_date", "device_id", "family"]
 
@@ -144,3 +145,29 @@ def approx_active_devices_per_day(sensor_files: DataFrame, rsd: float = 0.01) ->
         .groupBy("file_date", "family")
         .agg(F.approx_count_distinct("device_id", rsd).alias("devices_approx"))
     )
+
+
+def unit_retention(sensor_files: DataFrame, log_size: int = 13) -> DataFrame:
+    """Units active in both, or in only one, of any two weeks, per family; weeks are named by their Monday.
+
+    Each week's units are one theta sketch, exact up to about two to the power ``log_size`` units. The
+    listing is read once; intersections and differences are taken between sketches.
+    """
+    checkpoint_root(sensor_files.sparkSession)
+    dated = with_path_fields(sensor_files.select("file_path")).where("device_id IS NOT NULL AND file_date IS NOT NULL")
+    weeks = dated.groupBy("family", F.trunc("file_date", "week").alias("week")).agg(F.theta_sketch_agg("device_id", log_size).alias("units"))
+    weeks = weeks.checkpoint()
+    a = weeks.withColumnsRenamed({"week": "week_a", "units": "units_a"})
+    b = weeks.withColumnsRenamed({"week": "week_b", "units": "units_b"})
+
+    def number(sketch: Column, name: str) -> Column:
+        return F.theta_sketch_estimate(sketch).cast("bigint").alias(name)
+
+    return a.join(b, "family").where("week_a < week_b").select(
+        "family",
+        "week_a",
+        "week_b",
+        number(F.theta_intersection("units_a", "units_b"), "in_both"),
+        number(F.theta_difference("units_a", "units_b"), "only_a"),
+        number(F.theta_difference("units_b", "units_a"), "only_b"),
+    )

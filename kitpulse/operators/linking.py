@@ -157,6 +157,20 @@ def present_device(column: str) -> F.Column:
     return c.isNotNull() & ~c.isin(*NO_DEVICE_TEXTS)
 
 
+def with_loan_interval(people: DataFrame, measurement_weeks: DataFrame) -> DataFrame:
+    """Key-list rows with ``sent_at``, ``returned_at`` and ``loan_end``; open loans end at the report moment."""
+    weeks = measurement_weeks.select(
+        "batch_name",
+        F.col("sending_date").cast("timestamp_ntz").alias("sent_at"),
+        F.col("report_as_of").cast("timestamp_ntz").alias("report_as_of"),
+    )
+    return (
+        people.join(weeks, "batch_name", "left")
+        .withColumn("returned_at", parse_day_first("package_returned"))
+        .withColumn("loan_end", F.coalesce("returned_at", "report_as_of"))
+    )
+
+
 def device_assignments_with_batch(keylist: DataFrame, measurement_weeks: DataFrame) -> DataFrame:
     """One loan row per person, role and unit, with its batch; intervals closed at the report moment.
 
@@ -175,18 +189,8 @@ def device_assignments_with_batch(keylist: DataFrame, measurement_weeks: DataFra
             for r in ROLES
         ]
     )
-    weeks = measurement_weeks.select(
-        "batch_name",
-        F.col("sending_date").cast("timestamp_ntz").alias("sent_at"),
-        F.col("report_as_of").cast("timestamp_ntz").alias("report_as_of"),
-    )
-    units = (
-        keylist.select("batch_name", "participant_id", "email", "package_returned", F.inline(roles))
-        .where("lent")
-        .join(weeks, "batch_name", "left")
-        .withColumn("returned_at", parse_day_first("package_returned"))
-        .withColumn("loan_end", F.coalesce("returned_at", "report_as_of"))
-    )
+    lent = keylist.select("batch_name", "participant_id", "email", "package_returned", F.inline(roles)).where("lent")
+    units = with_loan_interval(lent, measurement_weeks)
     return units.select("batch_name", *ASSIGNMENT_COLUMNS).distinct()
 
 

@@ -14,11 +14,12 @@ no join against an hour spine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitpulse.functions.dates import STUDY_TIME_ZONE, epoch_to_local, parse_iso_date
-from kitpulse.functions.exports import fields_key, sample_defect, sample_entries, sample_object
+from kitpulse.functions.exports import fields_text, sample_defect, sample_entries, sample_object
+from kitpulse.operators.coverage import loan_dates
 from kitpulse.operators.joins import bounded_broadcast
 from kitpulse.session import checkpoint_root
 
@@ -33,6 +34,10 @@ SIGNALS = {
 SIGNAL_TYPES = tuple(export_type for export_type, _ in SIGNALS.values())
 # Export types that the table of wearable days is joined from.
 DAY_TYPES = ("dailies", "sleep", "usermetric", "bodycomposition")
+# Export types that a worn watch sends every day.
+DAILY_TYPES = ("dailies", "stress", "pulseox", "sleep", "epoch", "respiration")
+# Seconds without a sample that a wearing session goes on for, and of an interval of the panel.
+SESSION_BREAK, INTERVAL = 3600, 900
 HOURLY_COLUMNS = ["participant_id", "token", "date", "hour", "measurements"]
 HOURLY_SCHEMA = "participant_id string, token string, date date, hour int, measurements bigint"
 
@@ -51,9 +56,10 @@ def _double(name: str) -> F.Column:
     return F.when(v.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"), v.try_cast("double"))
 
 
-def record_id() -> F.Column:
-    """Deterministic identity of a consolidated record: its file and a digest of its fields."""
-    return F.sha2(F.concat_ws("|", F.col("file_name"), F.col("file_date").cast("string"), F.to_json(fields_key("fields"))), 256)
+def record_id(records: DataFrame) -> F.Column:
+    """Deterministic identity of a consolidated record: its file and the digest of its fields, if it carries one."""
+    digest = F.col("digest") if "digest" in records.columns else F.sha2(fields_text("fields").cast("binary"), 256)
+    return F.concat_ws("|", F.col("file_name"), F.col("file_date").cast("string"), digest)
 
 
 def key_tokens(keylist: DataFrame) -> DataFrame:
@@ -79,7 +85,7 @@ def heart_rate_samples(dailies: DataFrame, keylist: DataFrame, tz: str = STUDY_T
         "file_date",
         _long("startTimeInSeconds").alias("start"),
         sample_entries(_field(SAMPLES_FIELD)).alias("samples"),
-        record_id().alias("record_id"),
+        record_id(dailies).alias("record_id"),
     )
     exploded = recs.select(
         "participant_id", "token", "file_name", "file_date", "start", "record_id", F.inline(F.map_entries("samples"))
@@ -372,8 +378,8 @@ def wearable_day_table(records: DataFrame, keylist: DataFrame) -> DataFrame:
     """One row per participant and calendar day with the day's summary values of all export types.
 
     Of the versions of a summary the one over the longest duration counts, then the latest
-    landed, then the last in its file; where several are left, each column takes
-    its largest value. ``records`` has the landing time and position of each record.
+    landed, then the last in its file; where files that landed together leave several, each
+    column takes its largest value. ``records`` has the file, landing time and position of each record.
     """
     values = {
         "steps": ("dailies", _long("steps")),
@@ -385,16 +391,88 @@ def wearable_day_table(records: DataFrame, keylist: DataFrame) -> DataFrame:
         "weight_grams": ("bodycomposition", _long("weightInGrams")),
     }
     summary = ["participant_id", "date", "export_type"]
-    version = ["duration", "modified_at", "record_no"]
+    version = ["duration", "modified_at"]
     rows = linked_records(records.where(F.col("export_type").isin(*DAY_TYPES)), keylist).select(
         "participant_id",
         parse_iso_date(_field("calendarDate")).alias("date"),
         "export_type",
         _long("durationInSeconds").alias("duration"),
         "modified_at",
+        "file_path",
         "record_no",
         *[F.when(F.col("export_type") == export_type, value).alias(name) for name, (export_type, value) in values.items()],
     )
-    versions = rows.where("date IS NOT NULL").groupBy(*summary, *version).agg(*[F.max(v).alias(v) for v in values])
+    last = F.max_by(F.struct(*values), F.struct("record_no", *values)).alias("last")
+    per_file = rows.where("date IS NOT NULL").groupBy(*summary, *version, "file_path").agg(last)
+    versions = per_file.groupBy(*summary, *version).agg(*[F.max(f"last.{v}").alias(v) for v in values])
     best = versions.groupBy(*summary).agg(F.max_by(F.struct(*values), F.struct(*version)).alias("best"))
     return best.groupBy("participant_id", "date").agg(*[F.max(f"best.{v}").alias(v) for v in values])
+
+
+def wear_sessions(samples: DataFrame, tz: str = STUDY_TIME_ZONE) -> DataFrame:
+    """Periods in which a participant wore the watch without a break of more than an hour.
+
+    Samples of all tokens count, each instant once; neither midnight nor a clock change ends a session.
+    """
+    instants = samples.select("participant_id", "measured_at").distinct()
+    # Samples lie on whole seconds, so the half second puts an hour's break clearly inside a session.
+    session = F.session_window("measured_at", f"{SESSION_BREAK} seconds 500 milliseconds")
+    found = instants.groupBy("participant_id", session).agg(
+        F.min("measured_at").alias("started_at"), F.max("measured_at").alias("ended_at"), F.count(F.lit(1)).alias("samples")
+    )
+    return found.select(
+        "participant_id",
+        "started_at",
+        "ended_at",
+        epoch_to_local(F.unix_seconds("started_at"), tz).alias("local_start"),
+        "samples",
+        (F.unix_seconds("ended_at") - F.unix_seconds("started_at")).alias("worn_seconds"),
+    )
+
+
+def export_backfill_ranges(keylist_with_batch: DataFrame, measurement_weeks: DataFrame, records: DataFrame) -> DataFrame:
+    """Unbroken date ranges of a participant's loans for which an export type never arrived.
+
+    Types are those a worn watch sends every day; ``records`` are listed records of these types, repeats
+    do not matter. People without a watch token are left out.
+    """
+    people = keylist_with_batch.where("participant_id IS NOT NULL")
+    with_watch = key_tokens(people).select("participant_id").distinct()
+    expected = loan_dates(people, measurement_weeks).join(with_watch, "participant_id", "left_semi")
+    expected = expected.select("participant_id", "date", F.explode(F.array(*[F.lit(t) for t in DAILY_TYPES])).alias("export_type"))
+    own = records.where(F.contains(F.lower("file_name"), F.col("export_type")))
+    arrived = linked_records(own, people).select("participant_id", "export_type", parse_iso_date(_field("calendarDate")).alias("date"))
+    missing = expected.join(arrived.distinct(), ["participant_id", "export_type", "date"], "left_anti")
+    # Consecutive dates keep the same distance to their number; a window holds the loan days of one person.
+    place = F.row_number().over(Window.partitionBy("participant_id", "export_type").orderBy("date"))
+    runs = missing.withColumn("run", F.date_sub("date", place)).groupBy("participant_id", "export_type", "run")
+    found = runs.agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count(F.lit(1)).alias("days"))
+    return found.drop("run")
+
+
+def wearable_epoch_panel(signals: DataFrame, records: DataFrame, keylist: DataFrame, tz: str = STUDY_TIME_ZONE) -> DataFrame:
+    """Steps and the means of all signals per participant and quarter of an hour.
+
+    ``signals`` are :func:`wearable_signal_series`, ``records`` listed records of the epoch exports. Of a
+    participant's epochs with the same start and activity the largest steps count; others add up.
+    """
+    level = (F.col("signal") != "stress") | (F.col("value") >= 0)
+    values = signals.where(level).groupBy("participant_id", _interval(F.unix_seconds("measured_at")))
+    means = values.agg(*[F.avg(F.when(F.col("signal") == s, F.col("value"))).alias(s) for s in SIGNALS], F.lit(None).cast("bigint").alias("steps"))
+    own = linked_records(records.where(F.contains(F.lower("file_name"), F.lit("epoch"))), keylist)
+    epochs = own.select("participant_id", _long("startTimeInSeconds").alias("start"), _field("activityType").alias("activity"), _long("steps").alias("steps"))
+    latest = epochs.where("start IS NOT NULL AND steps IS NOT NULL").groupBy("participant_id", "start", "activity").agg(F.max("steps").alias("steps"))
+    steps = latest.groupBy("participant_id", _interval(F.col("start"))).agg(F.sum("steps").alias("steps"))
+    both = means.unionByName(steps, allowMissingColumns=True).groupBy("participant_id", "interval")
+    return both.agg(*[F.max(c).alias(c) for c in ("steps", *SIGNALS)]).select(
+        "participant_id",
+        F.timestamp_seconds("interval").alias("interval_start"),
+        epoch_to_local("interval", tz).alias("local_start"),
+        "steps",
+        *SIGNALS,
+    )
+
+
+def _interval(epoch: F.Column) -> F.Column:
+    """Start of the quarter of an hour that holds an instant."""
+    return (epoch - F.pmod(epoch, F.lit(INTERVAL))).alias("interval")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kitpulse.functions.dates import STUDY_TIME_ZONE
 from kitpulse.operators import coverage, exports, history, inventory, linking, quality, report, wearables
 from kitpulse.operators.joins import bounded_broadcast
-from kitpulse.plans.stores import overwrite_part, overwrite_partitions
+from kitpulse.plans.stores import folder_name, overwrite_part, overwrite_partitions
 from kitpulse.session import checkpoint_root, work_dir
 from kitpulse.sources.tables import StudyTables
 from kitpulse.sources.text import write_csv
@@ -51,7 +51,7 @@ def publish_batch(tables: StudyTables, dailies: DataFrame, day_files: DataFrame,
     weeks = tables.measurement_weeks.where(F.col("batch_name") == batch)
     people = linking.keylist_with_batch(roster, tables.wearable_accounts, tables.pseudonym_keys, tables.tracker_keys, weeks).checkpoint()
     keylist = people.select(*linking.KEYLIST_COLUMNS)
-    write_csv(keylist, f"{out}/keylist/{batch}", sep=";")
+    write_csv(keylist, f"{out}/keylist/{folder_name(batch)}", sep=";")
     overwrite_part(quality.roster_validation(roster, tables.tracker_keys, weeks), f"{out}/quarantine", "batch_name", batch)
 
     own = bounded_broadcast(keylist.where("token IS NOT NULL").select("token").distinct())
@@ -65,7 +65,7 @@ def publish_batch(tables: StudyTables, dailies: DataFrame, day_files: DataFrame,
     totals = coverage.loan_totals(linking.device_assignments(people, weeks), day_files)
     lines = report.coverage_overview_long(totals, wearables.wearable_presence_days(hourly, keylist))
     stored = store(lines.select("*", named), "lines")
-    write_csv(report.coverage_overview_wide(stored), f"{out}/report/{batch}", sep=";")
+    write_csv(report.coverage_overview_wide(stored), f"{out}/report/{folder_name(batch)}", sep=";")
 
 
 def monitor_batches(spark: SparkSession, tables: StudyTables, out: str, batches: list[str] | None = None) -> DataFrame:
@@ -108,7 +108,8 @@ def store_report_history(
     ).checkpoint()
     spine = history.batch_mornings(tables.measurement_weeks)
     if mornings is not None:
-        spine = spine.where(F.col("morning").isin(mornings))
+        asked = F.array(*[F.lit(m) for m in mornings]).cast("array<date>")
+        spine = spine.withColumn("mornings", F.array_intersect("mornings", asked))
     loans = linking.device_assignments_with_batch(people, tables.measurement_weeks)
     units = history.device_lines(loans, spine, history.landed_unit_days(tables.sensor_files, tz))
     records = exports.listed_records(tables.export_files, (exports.DAILIES,), None)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitpulse.operators import coverage, exports, inventory, linking, quality, report, wearables
+from kitpulse.operators import coverage, exports, inventory, linking, quality, repairs, report, wearables
 from kitpulse.operators.coverage import LINE_KEY
 from kitpulse.plans.study import Study
 from kitpulse.sources.tables import StudyTables, read_table
@@ -92,6 +92,11 @@ def approx_active_devices_per_day(spark: SparkSession, root: str) -> DataFrame:
     return inventory.approx_active_devices_per_day(read_table(spark, root, "sensor_files"))
 
 
+def unit_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate numbers of units active in both, or only one, of two weeks."""
+    return inventory.unit_retention(read_table(spark, root, "sensor_files"))
+
+
 # Coverage of lent units
 
 
@@ -160,6 +165,18 @@ def batch_completeness_summary(spark: SparkSession, root: str) -> DataFrame:
     return coverage.batch_completeness_summary(s.assignments_with_batch, s.day_files)
 
 
+def delivery_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """The day from which a lent unit delivered fewer files than before."""
+    s = Study.load(spark, root)
+    return coverage.delivery_change_points(s.assignments, s.day_files)
+
+
+def key_repair_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Units that a mistyped IMEI of a silent loan may mean."""
+    s = Study.load(spark, root)
+    return repairs.key_repair_suggestions(s.assignments, s.day_files)
+
+
 # Wearable exports
 
 
@@ -288,6 +305,18 @@ def hourly_wear_profile(spark: SparkSession, root: str) -> DataFrame:
     return wearables.hourly_wear_profile(Study.load(spark, root).hourly_distinct)
 
 
+def wear_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of unbroken wear per participant."""
+    return wearables.wear_sessions(Study.load(spark, root).samples)
+
+
+def export_backfill_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Date ranges to ask the vendor for again."""
+    s = Study.load(spark, root)
+    records = exports.listed_records(s.tables.export_files, wearables.DAILY_TYPES)
+    return wearables.export_backfill_ranges(s.keylist_with_batch, s.tables.measurement_weeks, records)
+
+
 # Report
 
 
@@ -361,6 +390,13 @@ def wearable_day_table(spark: SparkSession, root: str) -> DataFrame:
     return wearables.wearable_day_table(exports.listed_records(s.tables.export_files, wearables.DAY_TYPES), s.keylist)
 
 
+def wearable_epoch_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Steps and signals per participant and quarter of an hour."""
+    s = Study.load(spark, root)
+    signals = wearables.wearable_signal_series(exports.listed_records(s.tables.export_files, wearables.SIGNAL_TYPES), s.keylist)
+    return wearables.wearable_epoch_panel(signals, exports.listed_records(s.tables.export_files, ("epoch",)), s.keylist)
+
+
 # Bookkeeping checks
 
 

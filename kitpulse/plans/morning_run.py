@@ -33,7 +33,7 @@ from kitpulse.plans.stores import (
     write_export_snapshot,
     write_type_snapshots,
 )
-from kitpulse.session import work_dir
+from kitpulse.session import checkpoint_root, work_dir
 from kitpulse.sources.tables import StudyTables
 from kitpulse.sources.text import write_csv
 
@@ -131,6 +131,9 @@ def morning_run(
     )
     if batch is not None:
         keylist_b = keylist_b.where(F.col("batch_name") == batch)
+    # Five outputs read the key list, and two the report lines below.
+    checkpoint_root(spark)
+    keylist_b = keylist_b.checkpoint()
     keylist = keylist_b.select(*linking.KEYLIST_COLUMNS)
     write_csv(keylist, paths.keylist, sep=";")
     invalid = quality.roster_validation(tables.roster, tables.tracker_keys, tables.measurement_weeks)
@@ -149,7 +152,7 @@ def morning_run(
     inv = stored.where(F.col("run_date") == F.lit(run_date)).select(*inventory.INVENTORY_COLUMNS)
     assignments = linking.device_assignments(keylist_b, tables.measurement_weeks)
     totals = coverage.loan_totals(assignments, inventory.device_day_files(inv))
-    lines = report.coverage_overview_long(totals, wearables.wearable_presence_days(hourly, keylist))
+    lines = report.coverage_overview_long(totals, wearables.wearable_presence_days(hourly, keylist)).checkpoint()
     write_csv(report.coverage_overview_wide(lines), paths.report, sep=";")
     return lines
 

@@ -7,7 +7,7 @@ whole, so its old rows go even when no new ones come.
 from __future__ import annotations
 
 import datetime as dt
-from urllib.parse import quote
+import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,9 +16,12 @@ from kitpulse.functions.dates import parse_day_first
 from kitpulse.operators import wearables
 from kitpulse.operators.linking import KEYLIST_COLUMNS
 from kitpulse.plans.study import Study
-from kitpulse.session import checkpoint_root, read_if_exists, work_dir
+from kitpulse.plans.versions import read_version, write_version
+from kitpulse.session import checkpoint_root, work_dir
 from kitpulse.sources.text import scan_csv_strings, write_csv
 
+# Characters that Spark writes as their code in the names of partition folders.
+_ESCAPED = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 KEYLIST_STORE_COLUMNS = ["batch_name", *KEYLIST_COLUMNS]
 MERGED_COLUMNS = [
     "participant_id",
@@ -44,12 +47,17 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: str, fmt: str =
     )
 
 
+def folder_name(value: str) -> str:
+    """``value`` as Spark writes it in the name of a partition folder."""
+    return _ESCAPED.sub(lambda m: f"%{ord(m[0]):02X}", value)
+
+
 def overwrite_part(
     df: DataFrame, path: str, column: str, value: str, fmt: str = "parquet", by: tuple[str, ...] = (), **options: str
 ) -> None:
     """Replace the rows of ``column`` = ``value`` in the table at ``path`` with ``df``, which may be empty."""
     writer = df.drop(column).write.mode("overwrite").option("partitionOverwriteMode", "static").options(**options)
-    writer.partitionBy(*by).format(fmt).save(f"{path}/{column}={quote(value, safe=' ')}")
+    writer.partitionBy(*by).format(fmt).save(f"{path}/{column}={folder_name(value)}")
 
 
 # Key-list store, partitioned by batch
@@ -110,19 +118,25 @@ def merge_participants(stored: DataFrame, keylist_with_batch: DataFrame) -> Data
 
 
 def upsert_participants(spark: SparkSession, store: str, keylist_with_batch: DataFrame) -> DataFrame:
-    """Merge new batches into the participant table at ``store``, in one rewrite, and return the table."""
-    checkpoint_root(spark)
+    """Merge new batches into the participant table at ``store`` and return the table.
+
+    The table has one row per person, so it is written anew as its next version; a stop
+    at any point leaves the table as it was or as it should be.
+    """
     schema = ", ".join(f"`{c}` string" for c in MERGED_COLUMNS)
-    merged = merge_participants(read_if_exists(spark, store, schema), keylist_with_batch).checkpoint()
-    merged.write.mode("overwrite").parquet(store)
-    return spark.read.schema(schema).parquet(store)
+    write_version(merge_participants(read_version(spark, store, schema), keylist_with_batch), store)
+    return read_version(spark, store, schema)
 
 
 def keylist_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the key list of every batch into a fresh participant table."""
+    """Merge the key list of one batch after the other into a fresh participant table."""
     study = Study.load(spark, root)
-    known = study.tables.measurement_weeks.select("batch_name")
-    return upsert_participants(spark, work_dir(spark, "participants"), study.keylist_with_batch.join(known, "batch_name", "left_semi"))
+    checkpoint_root(spark)
+    people, store = study.keylist_with_batch.checkpoint(), work_dir(spark, "participants")
+    merged = upsert_participants(spark, store, people.where(F.lit(False)))
+    for batch in sorted(r["batch_name"] for r in study.tables.measurement_weeks.select("batch_name").distinct().collect()):
+        merged = upsert_participants(spark, store, people.where(F.col("batch_name") == batch))
+    return merged
 
 
 # Key list as delimited text

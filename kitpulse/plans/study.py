@@ -61,9 +61,17 @@ class Study:
         return coverage.loan_totals(self.assignments, self.day_files)
 
     # Wearable exports
+    @cached_property
+    def listed_dailies(self) -> DataFrame:
+        return exports.listed_records(self.tables.export_files, (exports.DAILIES,), self.since)
+
+    @cached_property
+    def keyed_dailies(self) -> DataFrame:
+        return exports.distinct_records(self.listed_dailies)
+
     @cached_property
     def dailies(self) -> DataFrame:
-        return exports.consolidate_daily_exports(self.tables.export_files, self.since)
+        return self.keyed_dailies.select(*exports.RECORD_COLUMNS)
 
     @cached_property
     def all_records(self) -> DataFrame:
@@ -71,7 +79,7 @@ class Study:
 
     @cached_property
     def samples(self) -> DataFrame:
-        return wearables.heart_rate_samples(self.dailies, self.keylist, self.tz)
+        return wearables.heart_rate_samples(self.keyed_dailies, self.keylist, self.tz)
 
     @cached_property
     def hourly(self) -> DataFrame:
@@ -87,7 +95,9 @@ class Study:
 
     @cached_property
     def wearable_presence(self) -> DataFrame:
-        return wearables.presence_days(self.samples.select("participant_id", "date").distinct(), self.keylist)
+        # Repeated records give the same days, so neither consolidation nor single samples are needed.
+        days = wearables.sample_days(self.listed_dailies, self.keylist, self.tz)
+        return wearables.presence_days(days.select("participant_id", "date").distinct(), self.keylist)
 
     # Report
     @cached_property

@@ -43,14 +43,13 @@ def null_tokens_to_null(df: DataFrame) -> DataFrame:
     )
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ";", single_file: bool = True) -> None:
+def write_csv(df: DataFrame, path: str, sep: str = ";") -> None:
     """Overwrite ``path`` with a headed delimited text table.
 
-    ``single_file`` gathers the rows into one part file, as the hand-off files
-    are read by people; keep it off for large tables.
+    Every task writes a part file with a header of its own; the parts of a sorted table
+    are in order. Adaptive execution leaves a small sorted table in one part.
     """
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(sep=sep, **_WRITE_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(sep=sep, **_WRITE_OPTIONS).csv(path)
 
 
 def scan_csv_strings(spark: SparkSession, path: str, sep: str = ";", columns: list[str] | None = None) -> DataFrame:

@@ -47,11 +47,13 @@ def ingest_exports_incremental(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        records = exports.consolidate_exports(batch, types, since).checkpoint()
+        # Bodies are decoded once for the records and the unreadable files.
+        decoded = exports.decoded_files(batch, types, since).checkpoint()
+        records = exports.distinct_records(exports.records_of(decoded)).select(*exports.RECORD_COLUMNS).checkpoint()
         stored = read_if_exists(spark, table, RECORDS_SCHEMA)
         fresh = new_records(records, stored)
         fresh.write.mode("append").partitionBy("export_type", "file_date").parquet(table)
-        bad = exports.unparseable_exports(batch, types, since).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        bad = exports.unreadable(exports.classes_of(decoded)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         bad.write.mode("append").parquet(unreadable)
 
     return run_batches(landed, handle, checkpoint, available_now, name="ingest_exports")
