@@ -93,20 +93,17 @@ def latest_decoded_files(
     """One row per selected path, decoded: the body of its latest-landed listing row.
 
     A path names one file; when its listing rows disagree, the latest landing
-    (then the largest object id) is the file. ``size_bytes`` is the largest
-    listed size. Replicas collapse in a partial aggregation before any body is
-    decoded, so copies of one file cost one decode.
+    (then the largest object id) is the file. Only the bodies of paths that are listed more than
+    once are shuffled; all others are decoded where they are read.
     """
-    files = selected_files(
-        export_files.select("file_path", "size_bytes", "modified_at", "object_id", "body"), types, since
+    files = selected_files(export_files.select("file_path", "modified_at", "object_id", "body"), types, since)
+    listed = selected_files(export_files.select("file_path"), types, since).groupBy("file_path").count()
+    repeated = bounded_broadcast(listed.where("count > 1").select("file_path"))
+    latest = files.join(repeated, "file_path", "left_semi").groupBy("file_path", "file_date", "types").agg(
+        F.max_by("body", F.struct("modified_at", "object_id")).alias("body")
     )
-    latest = files.groupBy("file_path").agg(
-        F.first("types").alias("types"),
-        F.first("file_date").alias("file_date"),
-        F.max("size_bytes").alias("size_bytes"),
-        F.max_by("body", F.struct("modified_at", "object_id")).alias("body"),
-    )
-    return latest.withColumn("records", parse_records("body")).withColumn("kind", body_kind("body", "records")).drop("body")
+    once = spread(files.join(repeated, "file_path", "left_anti")).select(*latest.columns)
+    return once.unionByName(latest).withColumn("records", parse_records("body")).drop("body")
 
 
 def typed_records() -> F.Column:

@@ -8,7 +8,7 @@ end over the days that occur.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitpulse.operators.coverage import LINE_KEY
@@ -52,22 +52,31 @@ def report_dates(lines: DataFrame) -> DataFrame:
     return lines.select(F.explode("present_dates").alias("date")).distinct()
 
 
+def with_cells(lines: DataFrame) -> DataFrame:
+    """Lines with ``cells``: every report date in order and whether the line delivered on it.
+
+    The report dates, four bytes each, travel to every line as one sorted array, so only
+    days that occur are expanded, however far apart they lie. A line's missing days are a set
+    difference, not a search per cell. ``lines`` are read twice, so pass stored ones.
+    """
+    days = report_dates(lines).agg(F.array_sort(F.collect_set("date")).alias("days")).withColumn("all", F.lit(1))
+    spread = lines.withColumn("all", F.lit(1)).join(F.broadcast(days), "all")
+
+    def marked(dates: Column, present: bool) -> Column:
+        return F.transform(dates, lambda d: F.struct(d.alias("date"), F.lit(present).alias("present")))
+
+    missing = F.array_except("days", "present_dates")
+    return spread.select(*lines.columns, F.array_sort(F.concat(marked(F.col("present_dates"), True), marked(missing, False))).alias("cells"))
+
+
 def coverage_cell_status(lines: DataFrame) -> DataFrame:
     """One row per report line and report date: 'present' or 'missing' (also outside the loan).
 
-    The report dates, four bytes each, travel to every line as one sorted array,
-    so only days that occur are expanded, however far apart they lie. The lines are
-    checkpointed first, so the report is computed once for both passes.
+    The lines are checkpointed first, so the report is computed once for both passes.
     """
     checkpoint_root(lines.sparkSession)
-    lines = lines.select(*LINE_KEY, "present_dates").checkpoint()
-    days = report_dates(lines).agg(F.array_sort(F.collect_set("date")).alias("days")).withColumn("all", F.lit(1))
-    spread = lines.withColumn("all", F.lit(1)).join(F.broadcast(days), "all")
-    return spread.select(*LINE_KEY, "present_dates", F.explode("days").alias("date")).select(
-        *LINE_KEY,
-        "date",
-        F.when(F.array_contains("present_dates", F.col("date")), PRESENT).otherwise(MISSING).alias("status"),
-    )
+    cells = with_cells(lines.select(*LINE_KEY, "present_dates").checkpoint()).select(*LINE_KEY, F.inline("cells"))
+    return cells.select(*LINE_KEY, "date", F.when(F.col("present"), PRESENT).otherwise(MISSING).alias("status"))
 
 
 def coverage_overview_columns(lines: DataFrame) -> DataFrame:
@@ -138,9 +147,8 @@ def coverage_overview_wide(lines: DataFrame) -> DataFrame:
     """
     names = [r["column_name"] for r in coverage_overview_columns(lines).orderBy("position").collect()]
     days = names[len(WIDE_FIXED_COLUMNS) :]
-    shown = lines.withColumn("shown", F.transform("present_dates", lambda d: d.cast("string")))
-    cells = [F.when(F.array_contains("shown", d), "yes").otherwise("").alias(d) for d in days]
-    ordered = shown.orderBy(*[F.col(k).asc_nulls_last() for k in LINE_KEY])
+    cells = [F.when(F.get("cells", F.lit(i))["present"], "yes").otherwise("").alias(d) for i, d in enumerate(days)]
+    ordered = with_cells(lines).orderBy(*[F.col(k).asc_nulls_last() for k in LINE_KEY])
     return ordered.select(*WIDE_FIXED_COLUMNS, *cells)
 
 

@@ -431,7 +431,94 @@ FROM people p LEFT JOIN days d ON d.participant_id IS NOT DISTINCT FROM p.partic
 GROUP BY p.participant_id
 """
 
+WEAR_SESSIONS_SQL = _with(_SELECTION, _KEYLIST, _SAMPLES) + """
+, instants AS (SELECT DISTINCT participant_id, measured_at FROM samples),
+steps AS (
+  SELECT *, coalesce(epoch(measured_at) - epoch(lag(measured_at) OVER w) > 3600, true) AS begins
+  FROM instants WINDOW w AS (PARTITION BY participant_id ORDER BY measured_at)
+),
+numbered AS (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY participant_id ORDER BY measured_at) AS session FROM steps)
+SELECT participant_id, min(measured_at) AS started_at, max(measured_at) AS ended_at,
+       timezone('Europe/Amsterdam', min(measured_at)) AS local_start, count(*) AS samples,
+       CAST(epoch(max(measured_at)) - epoch(min(measured_at)) AS BIGINT) AS worn_seconds
+FROM numbered GROUP BY participant_id, session
+"""
+
+# Exact numbers, which the sketches give too while a week has few units.
+UNIT_RETENTION_SQL = _with(_INVENTORY) + """
+, active AS (SELECT DISTINCT family, device_id, CAST(date_trunc('week', file_date) AS DATE) AS week FROM inventory WHERE file_date IS NOT NULL),
+weeks AS (SELECT family, week, list(device_id) AS units FROM active GROUP BY ALL)
+SELECT a.family, a.week AS week_a, b.week AS week_b, len(list_intersect(a.units, b.units)) AS in_both,
+       len(a.units) - len(list_intersect(a.units, b.units)) AS only_a, len(b.units) - len(list_intersect(a.units, b.units)) AS only_b
+FROM weeks a JOIN weeks b ON a.family = b.family AND a.week < b.week
+"""
+
+_LOAN_DAYS = r"""
+loan_days AS (
+  SELECT a.*, CAST(d.day AS DATE) AS date, coalesce(f.files, 0) AS files
+  FROM assign a
+  CROSS JOIN LATERAL (
+    SELECT unnest(generate_series(date_trunc('day', a.sent_at), date_trunc('day', a.loan_end), INTERVAL 1 DAY)) AS day
+  ) d
+  LEFT JOIN (SELECT family, device_id, file_date, count(*) AS files FROM inventory GROUP BY ALL) f
+    ON f.family = a.family AND f.device_id = a.device_id AND f.file_date = CAST(d.day AS DATE)
+  WHERE d.day >= a.sent_at AND d.day < a.loan_end
+)"""
+
+DELIVERY_CHANGE_POINTS_SQL = _with(_LOAN_DATES, _KEYLIST, _ASSIGNMENTS, _INVENTORY, _LOAN_DAYS) + """
+, lists AS (
+  SELECT participant_id, email, sensor_type, device_id, short_code, sent_at, returned_at, loan_end,
+         list(date ORDER BY date) AS dates, list(files ORDER BY date) AS counts
+  FROM loan_days GROUP BY ALL HAVING count(DISTINCT files) > 1
+),
+splits AS (SELECT *, unnest(range(1, len(counts))) AS k FROM lists),
+sums AS (
+  SELECT *, len(counts) AS n, list_sum(counts) AS total, list_sum(counts[:k]) AS part,
+         list_sum(list_transform(counts, lambda x: x * x)) AS squares
+  FROM splits
+),
+explained AS (SELECT *, CAST((n * part - k * total) * (n * part - k * total) AS DOUBLE) / (k * (n - k)) AS gain FROM sums),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY participant_id, email, sensor_type, device_id, short_code, sent_at, returned_at, loan_end
+                               ORDER BY gain DESC, k) AS place
+  FROM explained
+)
+SELECT participant_id, sensor_type, device_id, returned_at, dates[k + 1] AS change_date, part / k AS mean_before,
+       (total - part) / (n - k) AS mean_after, gain / (n * squares - total * total) AS strength
+FROM best WHERE place = 1 AND (total - part) / (n - k) < part / k
+"""
+
+KEY_REPAIR_SUGGESTIONS_SQL = _with(_LOAN_DATES, _KEYLIST, _ASSIGNMENTS, _INVENTORY, _MATCHES) + r"""
+, unclaimed AS (SELECT * FROM inventory WHERE file_date IS NOT NULL AND file_path NOT IN (SELECT file_path FROM matches)),
+silent AS (
+  SELECT DISTINCT participant_id, sensor_type, device_id, family, sent_at, loan_end, trim(device_id, E' \t\n\r') AS listed FROM assign a
+  WHERE NOT EXISTS (
+    SELECT 1 FROM matches m WHERE m.device_id = a.device_id AND m.family = a.family AND m.file_date >= a.sent_at AND m.file_date < a.loan_end
+  )
+),
+written AS (
+  SELECT *, regexp_full_match(listed, '[0-9]+([.][0-9]*)?[eE][+]?[0-9]{1,2}') AS scientific,
+         CAST(regexp_extract(listed, '[eE][+]?([0-9]+)', 1) AS VARCHAR) AS power, length(regexp_extract(listed, '[.]([0-9]*)', 1)) AS decimals
+  FROM silent
+),
+pairs AS (
+  SELECT w.*, u.device_id AS candidate, u.file_path, CASE
+    WHEN listed = u.device_id THEN 'blank'
+    WHEN regexp_full_match(listed, '[0-9]{15}') THEN CASE WHEN hamming(listed, u.device_id) = 1 THEN 'digit' END
+    WHEN scientific THEN CASE
+      WHEN abs(TRY_CAST(listed AS DOUBLE) - CAST(u.device_id AS DOUBLE)) <= pow(10, TRY_CAST(power AS INT) - decimals) / 2 THEN 'rounded' END
+  END AS slip
+  FROM written w JOIN unclaimed u ON u.family = w.family AND u.file_date >= w.sent_at AND u.file_date < w.loan_end
+)
+SELECT participant_id, sensor_type, device_id, candidate, slip, count(DISTINCT file_path) AS unclaimed_files
+FROM pairs WHERE slip IS NOT NULL GROUP BY ALL
+"""
+
 REFERENCE_SQL = {
+    "wear_sessions": WEAR_SESSIONS_SQL,
+    "unit_retention": UNIT_RETENTION_SQL,
+    "delivery_change_points": DELIVERY_CHANGE_POINTS_SQL,
+    "key_repair_suggestions": KEY_REPAIR_SUGGESTIONS_SQL,
     "roster_enrolled": ROSTER_ENROLLED_SQL,
     "parse_loan_dates": PARSE_LOAN_DATES_SQL,
     "token_links": TOKEN_LINKS_SQL,

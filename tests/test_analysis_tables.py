@@ -43,6 +43,18 @@ def test_day_table_takes_the_fullest_version(spark):
     }
 
 
+def test_day_table_takes_the_last_record_of_each_file_that_landed_together(spark):
+    def day(**fields):
+        return {"userAccessToken": "t2", "calendarDate": "2026-01-26", "durationInSeconds": 9, **fields}
+
+    study = Study(_watch_tables(spark, [
+        ("Dailies_1.json", LANDED, [day(steps=5000, distanceInMeters=9.5), day(steps=100)]),
+        ("Dailies_2.json", LANDED, [day(steps=900, distanceInMeters=5.5)]),
+    ]))
+    got = wearables.wearable_day_table(exports.listed_records(study.tables.export_files, wearables.DAY_TYPES), study.keylist)
+    assert [(r.steps, r.distance_meters) for r in got.collect()] == [(900, 5.5)]
+
+
 def test_signal_series_merges_resends(spark):
     def record(start, field, samples):
         return {"userAccessToken": "t2", "startTimeInSeconds": start, field: samples}

@@ -60,6 +60,26 @@ def test_text_round_trip_keeps_blanks_quotes_and_zeros(spark):
     assert _bag(back) == collections.Counter(tuple(expect(v) for v in r) for r in rows)
 
 
+def test_batches_with_any_name_keep_their_folder(spark):
+    store = work_dir(spark, "test-names")
+    names = ["März 2026", "a/b=c%25", "x:y#?", "plain"]
+    for i, name in enumerate(names):
+        stores.overwrite_part(spark.range(i + 1), store, "batch_name", name)
+    # Spark replaces the folders that were named here, rather than adding others.
+    first = spark.range(9).withColumn("batch_name", F.lit(names[0]))
+    stores.overwrite_partitions(first, store, "batch_name")
+    found = spark.read.schema("id bigint, batch_name string").parquet(store).groupBy("batch_name").count()
+    assert {r[0]: r[1] for r in found.collect()} == {names[0]: 9, names[1]: 2, names[2]: 3, names[3]: 4}
+
+
+def test_large_tables_are_written_in_ordered_parts(spark):
+    path = work_dir(spark, "test-parts")
+    write_csv(spark.range(1000).repartitionByRange(4, "id").sortWithinPartitions("id"), path)
+    parts = spark.read.option("header", "true").csv(path).groupBy(F.input_file_name().alias("file")).agg(F.min(F.col("id").cast("int")), F.max(F.col("id").cast("int")), F.count("id"))
+    rows = sorted(tuple(r)[1:] for r in parts.orderBy("file").collect())
+    assert len(rows) > 1 and sum(r[2] for r in rows) == 1000 and all(a[1] < b[0] for a, b in zip(rows, rows[1:]))
+
+
 def test_keylist_merge_takes_latest_batch(spark, small_dir):
     study = Study.load(spark, small_dir)
     merged = stores.keylist_merge(spark, small_dir)
