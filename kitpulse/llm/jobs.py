@@ -34,7 +34,10 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def token_ids(spark: SparkSession, root: str) -> DataFrame:
-    """Token ids of every document, their number, and whether they decode to its text."""
+    """Token ids of every document, their number, and whether they decode to its text.
+
+    A null text has null ids and number, an empty one none; both count as decoded.
+    """
     model = pieces.read_model(tokenizer_file("piece_bpe_32k.model"))
     docs = table(spark, root, "documents").select("doc_id", "text")
     coded = docs.withColumn("coded", pieces.encode_and_decode(F.col("text"), model))
