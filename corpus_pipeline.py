@@ -36,7 +36,7 @@ def secret_scans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Adds the token ids of every text, which take its place."""
+    """Puts the token ids of every text in its place, as ``token_ids``; a column of that name is replaced."""
     model = pieces.read_model(tokenizer_file("piece_bpe_32k.model"))
     return docs.withColumn("token_ids", pieces.encode(F.col("text"), model)).drop("text")
 
