@@ -3,8 +3,9 @@
 Fingerprints within a few differing bits link. Candidates come from an exact
 split of the 64 bits into ``radius + 1`` bands: two fingerprints within the
 radius agree on at least one band, so every link lies inside one band value.
-The fingerprints of a band value form a shard; each shard is searched through a
-BK-tree, whose children hang on the edge numbered by their Hamming distance to
+The fingerprints of a band value form a shard. Where too many share a value, the same
+holds for their other bits: these are split into bands again, and the shards hold those
+that agree on both. Each shard is searched through a BK-tree, whose children hang on the edge numbered by their Hamming distance to
 the parent, so a search follows only edges within the radius of its own
 distance. A shard's tree is handed to the tasks that search it by the shuffle,
 since all trees together grow with the corpus.
@@ -24,7 +25,8 @@ from kitpulse.llm.texts import free_name, row_key, stored
 from kitpulse.operators.graph import connected_components
 from kitpulse.operators.joins import bounded_broadcast
 
-# Fingerprints in one tree; a fuller shard is cut into parts that are searched pair by pair.
+# Fingerprints in one tree. A fuller band value is split by a second band; what is still
+# fuller is cut into parts that are searched pair by pair.
 SHARD_ROWS = 20_000
 # Fingerprints dealt to one task, and (query, tree) cells searched at once.
 TASK_ROWS = 200_000
@@ -146,6 +148,21 @@ def _search_shards(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[p
     )
 
 
+def _low_bits(bits: Column, n: int) -> Column:
+    return F.shiftrightunsigned(F.shiftleft(bits, 64 - n), 64 - n) if n else F.lit(0).cast("bigint")
+
+
+def _bands(bits: Column, width: int, count: int) -> Column:
+    """The lowest ``width`` bits cut into bands: each one's number, its value, and the other bits moved together."""
+    ends = [width * i // count for i in range(count + 1)]
+    cuts = []
+    for i, (lo, hi) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
+        value = _low_bits(F.shiftrightunsigned(bits, lo), hi - lo)
+        above = F.shiftleft(F.shiftrightunsigned(bits, hi), lo) if hi < 64 else F.lit(0).cast("bigint")
+        cuts.append(F.struct(F.lit(i).alias("band"), value.alias("value"), above.bitwiseOR(_low_bits(bits, lo)).alias("rest")))
+    return F.array(*cuts)
+
+
 def hamming_links(prints: DataFrame, radius: int = 3) -> DataFrame:
     """Links (``a``, ``b``) that join all distinct fingerprints within ``radius`` bits, directly or through others.
 
@@ -153,30 +170,32 @@ def hamming_links(prints: DataFrame, radius: int = 3) -> DataFrame:
     shard are joined by a tree of links, never by all their pairs.
     """
     bands = radius + 1
-    ends = [64 * i // bands for i in range(bands + 1)]
-    keys = F.array(
-        *[
-            F.shiftrightunsigned(F.shiftleft("print", 64 - hi), 64 - hi + lo)
-            for lo, hi in zip(ends[:-1], ends[1:], strict=True)
-        ]
+    rows = prints.select("print", F.inline(_bands(F.col("print"), 64, bands)))
+    full = rows.groupBy("band", "value").count().where(F.col("count") > SHARD_ROWS).checkpoint()
+    again = _bands(F.col("rest"), 64 - 64 // bands, bands)
+    once = F.array(F.struct(F.lit(-1).alias("band"), *[F.lit(0).cast("bigint").alias(c) for c in ("value", "rest")]))
+    shards = (
+        rows.join(bounded_broadcast(full), ["band", "value"], "left")
+        .select("print", "band", "value", F.col("count").isNotNull().alias("split"), F.explode(F.when(F.col("count").isNotNull(), again).otherwise(once)).alias("inner"))
+        .select("print", "split", F.xxhash64("band", "value", "inner.band", "inner.value").alias("shard"))
     )
-    rows = prints.select("print", F.posexplode(keys).alias("band", "value"))
-    full = rows.groupBy("band", "value").count().where(F.col("count") > SHARD_ROWS)
-    full = full.select("band", "value", F.ceil(F.col("count") / SHARD_ROWS).cast("int").alias("parts"))
+    crowded = shards.where("split").groupBy("shard").count().where(F.col("count") > SHARD_ROWS)
+    crowded = crowded.select("shard", F.ceil(F.col("count") / SHARD_ROWS).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("print"), F.col("parts")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     searched = (
-        rows.join(bounded_broadcast(full.checkpoint()), ["band", "value"], "left")
+        shards.join(bounded_broadcast(crowded.checkpoint()), "shard", "left")
         .fillna(1, ["parts"])
-        .select("print", "band", "value", part.alias("own"), other.alias("other"))
+        .select("print", "shard", part.alias("own"), other.alias("other"))
         .select(
             "print",
-            F.xxhash64("band", "value", F.least("own", "other"), F.greatest("own", "other")).alias("shard"),
+            F.xxhash64("shard", F.least("own", "other"), F.greatest("own", "other")).alias("shard"),
             (F.col("own") <= F.col("other")).alias("in_tree"),
             (F.col("own") >= F.col("other")).alias("asks"),
         )
     )
-    tasks = max(prints.sparkSession.sparkContext.defaultParallelism, -(-prints.count() * bands // TASK_ROWS))
+    copied = prints.count() + (full.agg(F.sum("count")).first()[0] or 0)
+    tasks = max(prints.sparkSession.sparkContext.defaultParallelism, -(-copied * bands // TASK_ROWS))
     return searched.repartition(tasks, "shard").mapInArrow(
         lambda batches: _search_shards(batches, radius), "a bigint, b bigint"
     )

@@ -62,23 +62,24 @@ def test_components_match_all_pairs(spark):
     assert kept.columns == ["doc_id", "text", "source", "component", "print"]
 
 
-@pytest.mark.parametrize("shard_rows", [7, 10_000])
-def test_links_join_close_fingerprints(spark, monkeypatch, shard_rows):
+@pytest.mark.parametrize(("shard_rows", "shared_bits", "radius"), [(7, 0, 3), (10_000, 0, 3), (7, 16, 3), (7, 30, 3), (25, 22, 2), (1, 8, 0)])
+def test_links_join_close_fingerprints(spark, monkeypatch, shard_rows, shared_bits, radius):
+    """Also where many fingerprints share their lowest bits, so that their shards are split."""
     monkeypatch.setattr(simhash, "SHARD_ROWS", shard_rows)
     rng = random.Random(1)
-    prints = {rng.getrandbits(64) for _ in range(40)}
+    prints = {rng.getrandbits(64 - shared_bits) << shared_bits for _ in range(40)}
     for p in list(prints):
         for _ in range(3):
             for _ in range(rng.randrange(1, 5)):
                 p ^= 1 << rng.randrange(64)
             prints.add(p)
     signed = {p: p - 2**64 if p >= 2**63 else p for p in prints}
-    got = simhash.near_duplicate_components(spark.createDataFrame([(v,) for v in signed.values()], "print bigint")).collect()
+    got = simhash.near_duplicate_components(spark.createDataFrame([(v,) for v in signed.values()], "print bigint"), radius).collect()
     groups = collections.defaultdict(set)
     for r in got:
         groups[r.component].add(r.print % 2**64)
     want = collections.defaultdict(set)
-    for p, label in slow_components({p: p for p in prints}, 3).items():
+    for p, label in slow_components({p: p for p in prints}, radius).items():
         want[label].add(p)
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, want.values()))
 
