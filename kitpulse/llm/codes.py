@@ -176,7 +176,7 @@ def fit_codebooks(blocks: DataFrame, books: np.ndarray) -> np.ndarray:
 
 
 def encode(blocks: DataFrame, books: np.ndarray) -> DataFrame:
-    """Code (one byte per part) and squared error of every vector."""
+    """Code (one byte per part) and squared error of every vector; an error that 64 bits do not hold is null."""
     width = books.shape[0] * books.shape[2]
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,9 +184,10 @@ def encode(blocks: DataFrame, books: np.ndarray) -> DataFrame:
             for ids, labels, parts in _laid_out(batch, width):
                 found = [p.codes(book) for p, book in zip(parts, books, strict=True)]
                 codes = np.stack([c for c, _ in found], axis=1).astype(np.uint8)
-                error = np.sum([e for _, e in found], axis=0)
+                errors = np.stack([e for _, e in found])
+                error = pa.array(errors.sum(axis=0), mask=errors.sum(axis=0, dtype=float) >= 2.0**63)
                 packed = pa.array([row.tobytes() for row in codes], pa.binary())
-                yield pa.RecordBatch.from_arrays([ids, labels, packed, pa.array(error)], names=["vec_id", "label", "code", "error"])
+                yield pa.RecordBatch.from_arrays([ids, labels, packed, error], names=["vec_id", "label", "code", "error"])
 
     return blocks.mapInArrow(code, CODES)
 
@@ -209,7 +210,7 @@ def compress_vectors(vectors: DataFrame, vector: str = "embedding") -> tuple[Dat
     The codebooks start as the vectors with the smallest ids; if there are fewer vectors than
     entries, codebooks are shorter. Vectors that are null or have a null or non-finite
     component get no row; shorter ones, and lengths that the number of parts does not divide,
-    are filled with zeros. Repeated rows are coded one by one; null ids come last and null
+    are filled with zeros. Components beyond half a million either way count as that much. Repeated rows are coded one by one; null ids come last and null
     labels stay. Other columns are ignored.
     """
     rows, width = on_grid(vectors, vector, SCALE, ["vec_id", "label"])
@@ -224,7 +225,11 @@ def compress_vectors(vectors: DataFrame, vector: str = "embedding") -> tuple[Dat
 
 
 def with_label_error(codes: DataFrame) -> DataFrame:
-    """Adds ``label_error``, the error summed over the rows of the same label, nulls together."""
+    """Adds ``label_error``, the error summed over the rows of the same label, nulls together.
+
+    It is null where 64 bits do not hold the sum or one of its errors.
+    """
     codes = stored(codes, "vector-codes")
-    sums = codes.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of")
+    whole = F.when(F.count("error") == F.count(F.lit(1)), F.try_sum("error"))
+    sums = codes.groupBy("label").agg(whole.alias("label_error")).withColumnRenamed("label", "of")
     return codes.join(bounded_broadcast(sums), F.col("label").eqNullSafe(F.col("of")), "left").drop("of")

@@ -20,7 +20,7 @@ def on_grid(rows: DataFrame, vector: str, scale: int, keep: list[str]) -> tuple[
     """Columns ``keep`` and ``grid``, the vector as integers ``floor(scale * component)``, and its length.
 
     Rows whose vector is null or holds a null or non-finite component are left out.
-    Vectors shorter than the longest one are filled with zeros.
+    Vectors shorter than the longest one are filled with zeros; values stay within LARGEST.
     """
     broken = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     whole = rows.where(F.col(vector).isNotNull() & ~broken)

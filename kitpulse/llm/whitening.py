@@ -163,7 +163,8 @@ def whiten(vectors: DataFrame, vector: str = "embedding") -> tuple[DataFrame, Wh
     """``vec_id``, ``deviation`` and the array ``whitened`` of every vector, and the fitted whitening.
 
     The fit counts equal vectors once. Vectors that are null or have a null or non-finite
-    component get no row; shorter ones are filled with zeros. Where vectors vary in fewer
+    component get no row; shorter ones are filled with zeros. Components beyond two million either
+    way count as that much, and a deviation that 64 bits do not hold is null. Where vectors vary in fewer
     directions than COMPONENTS, there are fewer components, none if all are equal. Repeated rows and
     null ids are kept; other columns are ignored.
     """

@@ -76,6 +76,15 @@ def test_codes_of_no_vectors_and_of_other_lengths(spark):
     assert {r.vec_id: r.error for r in coded.collect()} == {1: 0, 2: 0, 3: 0} and books.shape == (16, 3, 1)
 
 
+@pytest.mark.parametrize("width, error", [(64, 1 << 60), (1024, None)])
+def test_errors_beyond_64_bits_are_null(spark, width, error):
+    # Made-up vectors: zeros fill the codebooks, and huge ones in both directions leave the middle where it is.
+    rows = [(i, [0.0] * width, 0) for i in range(64)] + [(64 + i, [1e30 * (-1) ** i] * width, 1) for i in range(10)]
+    frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")
+    got = codes.with_label_error(codes.compress_vectors(frame)[0]).collect()
+    assert {(r.label, r.error, r.label_error) for r in got} == {(0, 0, 0), (1, error, None)} and len(got) == 74
+
+
 def test_hilbert_neighbours_touch():
     cube = np.array([(x, y, z) for x in range(8) for y in range(8) for z in range(8)])
     walk = cube[codes.hilbert_order(cube)]
