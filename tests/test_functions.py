@@ -120,6 +120,16 @@ def test_fields_keep_numbers_as_written_and_nested_json_compact(spark):
     assert fields == {"s": 'a "q" 1,2', "n": "6.590", "e": "1e5", "m": '{"15":60,"30":61.50}', "l": "[1,2.0]"}
 
 
+def test_only_numbers_that_the_reader_would_change_are_marked(spark):
+    # Made up for the test: escapes, signs and leading zeros around whole and broken numbers.
+    text = '[{"a":12,"b":"x\\\\\\" 5.0","c":-7,"d":6.50,"e":[0,-0,007,1e5,12345678901234567890]}]'
+    marked = _one(spark, X.protect_numbers("v"), text).replace("\ue000", "#")
+    assert marked == '[{"a":12,"b":"x\\\\\\" 5.0","c":-7,"d":"#6.50","e":[0,"#-0","#007","#1e5","#12345678901234567890"]}]'
+    long = "y\\n5.0" * 50_000
+    fields = _one(spark, X.parse_records("v"), '[{"s":"' + long + '","l":[' + "1.0,2," * 50_000 + "3]}]")[0]
+    assert fields == {"s": long.replace("\\n", "\n"), "l": "[" + "1.0,2," * 50_000 + "3]"}
+
+
 def test_sample_defects(spark):
     cases = {
         '{"15":60,"30":null}': None,
