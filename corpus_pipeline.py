@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kitpulse.llm import pieces, quality, secrets, simhash, winnowing
 from kitpulse.llm.jobs import tokenizer_file
-from kitpulse.llm.texts import stored
+from kitpulse.session import stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

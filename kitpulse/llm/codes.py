@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitpulse.llm.texts import stored
 from kitpulse.llm.vectors import matrix, on_grid, total
 from kitpulse.operators.joins import bounded_broadcast
+from kitpulse.session import stored
 
 # Grid steps per unit, parts of a vector, entries of a codebook, and rounds of fitting.
 SCALE, PARTS, ENTRIES, ROUNDS = 256, 16, 64, 2

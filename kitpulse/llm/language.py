@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kitpulse.llm.texts import stored
 from kitpulse.operators.joins import bounded_broadcast
+from kitpulse.session import stored
 
 NONE = "und"
 BITS = 21

@@ -18,7 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitpulse.llm.texts import WORD_BREAKS, plain_words, row_key, stored
+from kitpulse.llm.texts import WORD_BREAKS, plain_words, row_key
+from kitpulse.session import stored
 
 # Phrases that name a license wherever their words stand together.
 PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))

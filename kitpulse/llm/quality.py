@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitpulse.llm.texts import BLANKS, free_name, row_key, split_words, stored
+from kitpulse.llm.texts import BLANKS, free_name, row_key, split_words
 from kitpulse.operators.joins import bounded_broadcast
+from kitpulse.session import stored
 
 SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 50

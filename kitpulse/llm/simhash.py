@@ -21,9 +21,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitpulse.llm.texts import free_name, row_key, stored
+from kitpulse.llm.texts import free_name, row_key
 from kitpulse.operators.graph import connected_components
 from kitpulse.operators.joins import bounded_broadcast
+from kitpulse.session import stored
 
 # Fingerprints in one tree. A fuller band value is split by a second band; what is still
 # fuller is cut into parts that are searched pair by pair.

@@ -1,12 +1,10 @@
-"""Helpers shared by the text operators: words, row keys, stored intermediates."""
+"""Helpers shared by the text operators: words and row keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitpulse.session import work_dir
-
 # Everything in the ASCII range that is neither a digit nor a lower-case letter.
 WORD_BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -41,14 +39,3 @@ def row_key(*columns: str) -> Column:
     cols = [F.col(f"`{c}`") for c in columns]
     marks = F.concat_ws(",", *[c.isNull().cast("string") for c in cols])
     return F.struct(F.xxhash64(*cols, marks).alias("a"), F.xxhash64(marks, F.lit(1), *reversed(cols)).alias("b"))
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared work folder and read back.
-
-    Cuts the lineage with a compressed table, so later passes read only the
-    columns they use and the planner knows the size.
-    """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -19,9 +19,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitpulse.llm.texts import stored
 from kitpulse.operators.joins import bounded_broadcast
-from kitpulse.session import work_dir
+from kitpulse.session import stored, work_dir
 
 # Payloads from this size on are stored once and revisited.
 REVISIT_BYTES = 100

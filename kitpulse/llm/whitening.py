@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitpulse.llm.texts import stored
 from kitpulse.llm.vectors import matrix, on_grid, total
+from kitpulse.session import stored
 
 # Grid steps per unit, and components kept.
 SCALE, COMPONENTS = 64, 16

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitpulse.llm.texts import free_name, plain_words, row_key, stored
+from kitpulse.llm.texts import free_name, plain_words, row_key
 from kitpulse.operators.joins import bounded_broadcast
+from kitpulse.session import stored
 
 SPAN = 10
 

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kitpulse.operators.inventory import INVENTORY_COLUMNS, with_path_fields
 from kitpulse.plans.stores import overwrite_partitions
-from kitpulse.session import read_if_exists
+from kitpulse.session import read_if_exists, stored
 from kitpulse.streaming.common import run_batches, touched_rows
 
 INVENTORY_SCHEMA = "file_path string, device_id string, family string, first_seen timestamp, file_date date"
@@ -63,9 +63,9 @@ def sensor_inventory_incremental(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch_inventory(batch).checkpoint()
-        stored = read_if_exists(spark, inventory_table, INVENTORY_SCHEMA)
-        days = upsert_inventory(rows, stored).checkpoint()
+        rows = stored(batch_inventory(batch), "landed-paths")
+        known = read_if_exists(spark, inventory_table, INVENTORY_SCHEMA)
+        days = stored(upsert_inventory(rows, known), "touched-days")
         overwrite_partitions(days, inventory_table, "file_date")
         if counts_table is not None:
             overwrite_partitions(day_counts(days), counts_table, "file_date")
