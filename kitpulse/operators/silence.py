@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitpulse.functions.dates import STUDY_TIME_ZONE, epoch_to_local
@@ -44,19 +44,23 @@ def silence_alerts(assignments: DataFrame, signs: DataFrame, now: dt.datetime |
     """
     loans = assignments.select(*LOAN).distinct().where("loan_end > sent_at")
     days = signs.groupBy("family", "device_id", "landed_on").agg(F.min("first_sign").alias("first_sign"), F.max("last_sign").alias("last_sign"))
-    days = days.withColumnsRenamed({"device_id": "unit", "family": "unit_family"})
-    heard = (F.col("device_id") == F.col("unit")) & (F.col("family") == F.col("unit_family"))
-    heard &= (F.col("last_sign") >= F.col("sent_at")) & (F.col("first_sign") < F.col("loan_end"))
+    # One row per unit, holding its days: loans of the same unit share it, and no day is dealt out once per loan.
+    units = days.groupBy("family", "device_id").agg(F.collect_list(F.struct("first_sign", "last_sign")).alias("days"))
+    heard = F.filter("days", lambda d: (d["last_sign"] >= F.col("sent_at")) & (d["first_sign"] < F.col("loan_end")))
+
+    def point(until: Column, ended: bool, next_from: Column) -> Column:
+        return F.struct(until.alias("until"), F.lit(ended).alias("ended"), next_from.alias("next_from"))
+
     # Signs before the sending or after the end share a day with it, so they leave no stretch there.
-    kept = loans.join(days, heard).select(
-        *LOAN, F.greatest("first_sign", "sent_at").alias("until"), F.least("last_sign", "loan_end").alias("next_from"), F.lit(True).alias("resumed")
-    )
+    kept = F.transform(heard, lambda d: point(F.greatest(d["first_sign"], "sent_at"), False, F.least(d["last_sign"], "loan_end")))
     end = F.least("loan_end", F.lit(now).cast("timestamp_ntz")) if now else F.col("loan_end")
-    ends = loans.select(*LOAN, end.alias("until"), end.alias("next_from"), F.lit(False).alias("resumed"))
-    # A window holds the days of one loan.
-    order = Window.partitionBy(*LOAN).orderBy("until", F.desc("resumed"), "next_from")
-    since = F.coalesce(F.lag("next_from").over(order), F.col("sent_at"))
-    stretches = kept.unionByName(ends).withColumn("silent_since", since)
+    last = F.array(point(end, True, end))
+    points = F.sort_array(F.concat(F.coalesce(kept, F.slice(last, 1, 0)), last))
+    found = loans.join(units, ["family", "device_id"], "left").select(*LOAN, points.alias("points"))
+    since = F.concat(F.array("sent_at"), F.col("points.next_from"))
+    stretches = found.select(*LOAN, since.alias("since"), F.posexplode("points").alias("place", "point")).select(
+        *LOAN, F.get("since", "place").alias("silent_since"), "point.until", "point.ended"
+    )
     long = stretches.where(F.col("until") >= F.col("silent_since") + F.lit(QUIET))
     return long.select(
         "participant_id",
@@ -65,5 +69,5 @@ def silence_alerts(assignments: DataFrame, signs: DataFrame, now: dt.datetime |
         "loan_end",
         "silent_since",
         (F.col("silent_since") + F.lit(QUIET)).alias("alert_at"),
-        F.when(F.col("resumed"), F.col("until")).alias("resumed_at"),
+        F.when(~F.col("ended"), F.col("until")).alias("resumed_at"),
     ).distinct()
