@@ -14,20 +14,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kitpulse.functions.exports import fields_text
+from kitpulse.functions.paths import base_name
 from kitpulse.operators import exports
-from kitpulse.session import read_if_exists
+from kitpulse.session import read_if_exists, stored
 from kitpulse.streaming.common import run_batches, touched_rows
 
 RECORDS_SCHEMA = "export_type string, file_name string, file_date date, fields map<string,string>"
 UNREADABLE_SCHEMA = "file_path string, size_bytes bigint, batch_id bigint"
 
 
-def new_records(batch_records: DataFrame, stored: DataFrame) -> DataFrame:
-    """Records of a batch not yet in the stored table, compared on (type, file, day, fields)."""
-    keys = ["export_type", "file_name", "file_date", "k"]
-    incoming = batch_records.withColumn("k", fields_text("fields"))
-    existing = touched_rows(stored, batch_records, "file_date").withColumn("k", fields_text("fields"))
-    return incoming.join(existing.select(*keys), keys, "left_anti").drop("k")
+def new_records(batch_records: DataFrame, batch_files: DataFrame, known: DataFrame) -> DataFrame:
+    """Records of a batch not yet in the table ``known``, compared on (type, file, day, digest of the fields).
+
+    Only records of files that are in the batch again are compared, so the table's other records are not digested.
+    """
+    keys = ["export_type", "file_name", "file_date", "digest"]
+    files = batch_files.select(base_name("file_path").alias("file_name"), "file_date").distinct()
+    again = touched_rows(known, batch_files, "file_date").join(files, ["file_name", "file_date"], "left_semi")
+    existing = again.withColumn("digest", F.sha2(fields_text("fields").cast("binary"), 256))
+    return batch_records.join(existing.select(*keys), keys, "left_anti").select(*exports.RECORD_COLUMNS)
 
 
 def ingest_exports_incremental(
@@ -48,10 +53,9 @@ def ingest_exports_incremental(
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # Bodies are decoded once for the records and the unreadable files.
-        decoded = exports.decoded_files(batch, types, since).checkpoint()
-        records = exports.distinct_records(exports.records_of(decoded)).select(*exports.RECORD_COLUMNS).checkpoint()
-        stored = read_if_exists(spark, table, RECORDS_SCHEMA)
-        fresh = new_records(records, stored)
+        decoded = stored(exports.decoded_files(batch, types, since), "decoded-exports")
+        records = exports.distinct_records(exports.records_of(decoded))
+        fresh = new_records(records, decoded, read_if_exists(spark, table, RECORDS_SCHEMA))
         fresh.write.mode("append").partitionBy("export_type", "file_date").parquet(table)
         bad = exports.unreadable(exports.classes_of(decoded)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         bad.write.mode("append").parquet(unreadable)
