@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kitpulse.functions.dates import STUDY_TIME_ZONE
 from kitpulse.operators import exports, wearables
 from kitpulse.plans.stores import overwrite_partitions
-from kitpulse.session import read_if_exists
+from kitpulse.session import read_if_exists, stored
 from kitpulse.streaming.common import run_batches, touched_rows
 
 INSTANTS_SCHEMA = "participant_id string, token string, measured_at timestamp, hour int, date date"
@@ -40,16 +40,12 @@ def streaming_hourly_hr_counts(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        dailies = exports.consolidate_daily_exports(batch, since)
-        instants = (
-            wearables.heart_rate_samples(dailies, keylist, tz)
-            .select(*INSTANT_KEY, "hour", "date")
-            .dropDuplicates(INSTANT_KEY)
-            .checkpoint()
-        )
-        stored = read_if_exists(spark, instants_table, INSTANTS_SCHEMA)
-        existing = touched_rows(stored, instants, "date")
-        fresh = instants.join(existing.select(*INSTANT_KEY), INSTANT_KEY, "left_anti").checkpoint()
+        # Instants are told apart below, so repeated records need no consolidation.
+        dailies = exports.listed_records(batch, (exports.DAILIES,), since)
+        samples = wearables.heart_rate_samples(dailies, keylist, tz)
+        instants = stored(samples.select(*INSTANT_KEY, "hour", "date").dropDuplicates(INSTANT_KEY), "landed-instants")
+        existing = touched_rows(read_if_exists(spark, instants_table, INSTANTS_SCHEMA), instants, "date")
+        fresh = instants.join(existing.select(*INSTANT_KEY), INSTANT_KEY, "left_anti")
         fresh.write.mode("append").partitionBy("date").parquet(instants_table)
         # Every date of the batch is counted again: after a crash between the two stores its instants are no longer new.
         current = touched_rows(read_if_exists(spark, instants_table, INSTANTS_SCHEMA), instants, "date")
