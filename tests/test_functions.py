@@ -160,3 +160,17 @@ def test_no_python_udf_in_column_functions(spark):
     df = spark.createDataFrame([("[]",)], "b string").select(X.parse_records("b"), X.sample_defect(F.lit("{}")))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_chosen_fields_equal_those_of_whole_records(spark):
+    # Bodies made up for the test: numbers that a JSON reader changes, refuses or keeps, the known damage, and no JSON.
+    numbers = ["6.590", "49.2", "1e5", "2.5E-7", "-0", "007", "0.0001", "12345678.5", "12345678901234567890", "-1.25", "0"]
+    bodies = [f'[{{"a":{n},"b":{{"1":{n},"2":[{n}, "x {n}"]}},"c":"{n}"}}]' for n in numbers]
+    bodies += ['{"a":1.50},{"b":null}[]', "[]", "", "[1]", '[{"a":1}] x', "no", '[{"a":null,"d":2}]']
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    rows = df.select("body", X.parse_records("body").alias("whole"), X.parse_records("body", ("a", "b")).alias("chosen")).collect()
+    for r in rows:
+        want = None if r.whole is None else [(m.get("a"), m.get("b")) for m in r.whole]
+        assert (None if r.chosen is None else [tuple(x) for x in r.chosen]) == want, r.body
+    for r, n in zip(rows, numbers, strict=False):
+        assert r.whole == [{"a": n, "b": f'{{"1":{n},"2":[{n},"x {n}"]}}', "c": n}]
