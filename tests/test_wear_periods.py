@@ -148,3 +148,39 @@ def test_removal_accounts_for_every_record(spark, root):
             want.add((r.file_path, "cleaned", gone, len(records) - gone, r.body))
     got = removal.nonparticipant_data_removal(spark, root).collect()
     assert collections.Counter(map(tuple, got)) == collections.Counter(w[:4] for w in want)
+
+
+def _heart_rates(spark, *records: tuple[str, int, str]):
+    """Records made up for the test, of a token, a start and the samples, with a key list of two people for one token."""
+    rows = [({"userAccessToken": t, "startTimeInSeconds": str(start), wearables.SAMPLES_FIELD: samples},) for t, start, samples in records]
+    people = spark.createDataFrame([("p", "t"), ("q", "t"), ("p", "u"), ("r", "v")], "participant_id string, token string")
+    return spark.createDataFrame(rows, "fields map<string,string>"), people
+
+
+def test_instants_of_a_day_merge_across_resends(spark):
+    first, resent = '{"0":60,"10":null,"20":61}', '{"20":61,"30":62,"86400":63}'
+    records, people = _heart_rates(spark, ("t", 1000, first), ("t", 1000, first), ("t", 1000, resent), ("u", 1000, '{"0":9}'))
+    days = wearables.instants_by_day(records, people)
+    got = {(r.participant_id, r.token, r.day): sorted(r.epochs) for r in days.collect()}
+    of_t = {(p, "t", d): at for p in "pq" for d, at in ((0, [1000, 1020, 1030]), (86400, [87400]))}
+    assert got == of_t | {("p", "u", 0): [1000]} and days.count() == 5
+    sessions = wearables.joined_sessions(wearables.instants_by_day(records, people, ("participant_id",)))
+    assert sorted(tuple(r)[4:] for r in sessions.where("participant_id = 'p'").collect()) == [(1, 0), (3, 30)]
+
+
+def test_a_session_goes_on_past_midnight_utc(spark):
+    samples = spark.createDataFrame([("p", t) for t in (86000, 86399, 86400, 89000, 99000)], "participant_id string, t bigint")
+    got = wearables.wear_sessions(samples.select("participant_id", F.timestamp_seconds("t").alias("measured_at")))
+    assert sorted(tuple(r)[4:] for r in got.collect()) == [(1, 0), (4, 3000)]
+
+
+def test_hours_are_counted_within_each_record(spark):
+    # 25 October 2026 has its hour 2 twice in Amsterdam: from 00:00 and from 01:00 UTC.
+    start = int(dt.datetime(2026, 10, 24, 21, 59, tzinfo=dt.UTC).timestamp())
+    samples = '{"0":60,"60":61,"7260":62,"10860":63,"10861":null}'
+    records, people = _heart_rates(spark, ("v", start, samples), ("v", start, samples))
+    hours = wearables.record_hours(records, people)
+    got = [(r.date.isoformat(), {h: n for h, n in enumerate(r.hours) if n}, len(r.hours)) for r in hours.collect()]
+    assert sorted(got, key=str) == [("2026-10-24", {23: 1}, 24)] * 2 + [("2026-10-25", {0: 1, 2: 2}, 24)] * 2
+    counts = wearables.hourly_counts(hours, people)
+    assert counts.where("measurements > 0").count() == 3 and counts.where("date IS NULL").count() == 2
