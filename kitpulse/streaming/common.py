@@ -13,7 +13,7 @@ def touched_rows(stored: DataFrame, batch_rows: DataFrame, day: str) -> DataFram
     """Rows of a table partitioned by ``day`` on the days of a micro-batch, null day included.
 
     The batch's few days reach the scan as literals, so only their partitions are
-    read. ``batch_rows`` is read here once more, so pass a stored batch.
+    read. ``batch_rows`` is read here once more, so pass a stored batch or one that is cheap to read.
     """
     days = [r[day] for r in batch_rows.select(day).distinct().collect()]
     touched = F.col(day).isin([d for d in days if d is not None])

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kitpulse.operators.inventory import INVENTORY_COLUMNS, with_path_fields
 from kitpulse.plans.stores import overwrite_partitions
-from kitpulse.session import read_if_exists
+from kitpulse.session import read_if_exists, stored
 from kitpulse.streaming.common import run_batches, touched_rows
 
 INVENTORY_SCHEMA = "file_path string, device_id string, family string, first_seen timestamp, file_date date"
@@ -24,19 +24,18 @@ COUNTS_SCHEMA = "family string, device_id string, files bigint, file_date date"
 
 
 def batch_inventory(listing: DataFrame) -> DataFrame:
-    """Inventory rows of one batch of listing rows, with the earliest landing per path."""
-    return (
-        with_path_fields(listing.groupBy("file_path").agg(F.min("modified_at").alias("first_seen")))
-        .where(F.col("device_id").isNotNull())
-        .select(*INVENTORY_COLUMNS, "first_seen")
-    )
+    """Inventory rows of one batch of listing rows, one per row; the upsert merges those of a path."""
+    rows = with_path_fields(listing.select("file_path", F.col("modified_at").alias("first_seen")))
+    return rows.where(F.col("device_id").isNotNull()).select(*INVENTORY_COLUMNS, "first_seen")
 
 
-def upsert_inventory(batch_rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The touched day partitions after merging a batch into the stored inventory by path."""
-    current = touched_rows(stored, batch_rows, "file_date")
-    merged = current.select(*INVENTORY_COLUMNS, "first_seen").unionByName(batch_rows)
-    return merged.groupBy(*INVENTORY_COLUMNS).agg(F.min("first_seen").alias("first_seen"))
+def upsert_inventory(batch_rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The touched day partitions after merging a batch into the ``known`` inventory by path."""
+    current = touched_rows(known, batch_rows, "file_date")
+    # Only paths and landing times are shuffled; the other columns follow from the path.
+    merged = current.select("file_path", "first_seen").unionByName(batch_rows.select("file_path", "first_seen"))
+    paths = merged.groupBy("file_path").agg(F.min("first_seen").alias("first_seen"))
+    return with_path_fields(paths).select(*INVENTORY_COLUMNS, "first_seen")
 
 
 def day_counts(inventory_rows: DataFrame) -> DataFrame:
@@ -63,9 +62,8 @@ def sensor_inventory_incremental(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch_inventory(batch).checkpoint()
-        stored = read_if_exists(spark, inventory_table, INVENTORY_SCHEMA)
-        days = upsert_inventory(rows, stored).checkpoint()
+        known = read_if_exists(spark, inventory_table, INVENTORY_SCHEMA)
+        days = stored(upsert_inventory(batch_inventory(batch), known), "inventory-days")
         overwrite_partitions(days, inventory_table, "file_date")
         if counts_table is not None:
             overwrite_partitions(day_counts(days), counts_table, "file_date")

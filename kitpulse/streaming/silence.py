@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kitpulse.operators.silence import SIGN_COLUMNS, sign_days, silence_alerts
 from kitpulse.plans.stores import overwrite_partitions
 from kitpulse.plans.versions import read_version, write_version
-from kitpulse.session import read_if_exists
+from kitpulse.session import read_if_exists, stored
 from kitpulse.streaming.common import run_batches
 from kitpulse.streaming.sensors import INVENTORY_SCHEMA, batch_inventory, upsert_inventory
 
@@ -47,8 +47,8 @@ def watch_for_silence(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch_inventory(batch).checkpoint()
-        days = upsert_inventory(rows, read_if_exists(spark, f"{store}/inventory", INVENTORY_SCHEMA)).checkpoint()
+        known = read_if_exists(spark, f"{store}/inventory", INVENTORY_SCHEMA)
+        days = stored(upsert_inventory(batch_inventory(batch), known), "inventory-days")
         overwrite_partitions(days, f"{store}/inventory", "file_date")
         overwrite_partitions(sign_days(days, "file_date"), f"{store}/signs", "file_date")
         now = read_if_exists(spark, f"{store}/signs", SIGNS_SCHEMA).agg(F.max("last_sign")).first()[0]

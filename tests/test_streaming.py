@@ -77,3 +77,14 @@ def test_hourly_counts_stream_equals_batch(spark, small_dir):
         lambda s: stream_hr.streaming_hourly_hr_counts(s, study.keylist, f"{out}/i", f"{out}/n", f"{out}/c"),
     )
     assert _bag(stream_hr.read_hourly_counts(spark, f"{out}/n")) == _bag(study.hourly_distinct)
+
+
+def test_an_upsert_shuffles_paths_once(spark):
+    listing = spark.createDataFrame(
+        [("/AIR UNITS/2026/01/05/1_352000008000020.txt", t) for t in (7, 5)] + [("/AIR UNITS/2026/01/05/none.txt", 1)], "file_path string, t bigint"
+    ).select("file_path", F.timestamp_seconds("t").alias("modified_at"))
+    known = stream_sensors.batch_inventory(listing.where("t = 7"))
+    merged = stream_sensors.upsert_inventory(stream_sensors.batch_inventory(listing), known)
+    assert [(r.device_id, r.first_seen.timestamp()) for r in merged.collect()] == [("352000008000020", 5.0)]
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1
