@@ -53,7 +53,7 @@ def remove_people(export_files: DataFrame, tokens: DataFrame, store: str) -> Dat
     tokens = bounded_broadcast(tokens.checkpoint())
     key = F.sha2(F.concat_ws("\n", "file_path", "body").cast("binary"), 256)
     bodies = spread(export_files.select("file_path", "body")).withColumn("id", key)
-    owners = F.transform(parse_records("body"), lambda r: _token(r["userAccessToken"]))
+    owners = F.transform(parse_records("body", ("userAccessToken",)), lambda r: _token(r["userAccessToken"]))
     read = bodies.select("id", "file_path", owners.alias("owners"), F.when(owners.isNull(), F.col("body")).alias("body"))
     read = read.dropDuplicates(["id"]).checkpoint()
 
