@@ -139,9 +139,8 @@ def morning_run(
     invalid = quality.roster_validation(tables.roster, tables.tracker_keys, tables.measurement_weeks)
     overwrite_part(invalid, paths.quarantine, "run_date", run_date.isoformat())
     overwrite_part(wearables.sample_map_defects(snapshot), paths.sample_defects, "run_date", run_date.isoformat())
-    samples = wearables.heart_rate_samples(snapshot, keylist)
     _dated_csv(wearables.wear_span_overview(snapshot, keylist), paths.span_overview, run_date)
-    _dated_csv(wearables.hourly_hr_counts(samples, keylist), paths.hourly_counts, run_date)
+    _dated_csv(wearables.hourly_counts(wearables.record_hours(snapshot, keylist), keylist), paths.hourly_counts, run_date)
 
     # 3. Sensor inventory.
     overwrite_part(inventory.sensor_file_inventory(tables.sensor_files), paths.inventory, "run_date", run_date.isoformat())
