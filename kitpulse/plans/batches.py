@@ -59,7 +59,7 @@ def publish_batch(tables: StudyTables, dailies: DataFrame, day_files: DataFrame,
     snapshot = store(linked.select("*", named), "dailies").drop("batch_name")
     overwrite_part(wearables.sample_map_defects(snapshot), f"{out}/sample_defects", "batch_name", batch)
     overwrite_part(wearables.wear_span_overview(snapshot, keylist), f"{out}/span_overview", "batch_name", batch)
-    counts = wearables.hourly_hr_counts(wearables.heart_rate_samples(snapshot, keylist), keylist)
+    counts = wearables.hourly_counts(wearables.record_hours(snapshot, keylist), keylist)
     hourly = store(counts.select("*", named), "hourly_counts")
 
     totals = coverage.loan_totals(linking.device_assignments(people, weeks), day_files)
