@@ -112,7 +112,7 @@ def store_report_history(
         spine = spine.withColumn("mornings", F.array_intersect("mornings", asked))
     loans = linking.device_assignments_with_batch(people, tables.measurement_weeks)
     units = history.device_lines(loans, spine, history.landed_unit_days(tables.sensor_files, tz))
-    records = exports.listed_records(tables.export_files, (exports.DAILIES,), None)
+    records = exports.listed_records(tables.export_files, (exports.DAILIES,), None, wearables.HEART_RATE_FIELDS)
     watches = history.wearable_lines(people, spine, history.landed_sample_days(records, people, tz))
     lines = units.unionByName(watches).where("participant_id IS NOT NULL").distinct().checkpoint()
     if mornings is None:
