@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import zoneinfo
 
 from pyspark.sql import functions as F
 
@@ -85,6 +86,17 @@ def test_epoch_to_local_across_clock_changes(spark):
     ]
 
 
+def test_epochs_of_an_array_are_localised_as_single_ones(spark):
+    spring, autumn = 1774746000, 1792890000
+    arrays = [[spring - 3601, spring - 1], [spring - 1, spring, spring + 7200], [autumn - 1, autumn], [spring - 9, autumn + 9], [spring, autumn - 1], [7], [], None]
+    local = dates.epochs_to_local_seconds("e")
+    rows = spark.createDataFrame([(a,) for a in arrays], "e array<bigint>").select("e", local.alias("local")).collect()
+    zone = zoneinfo.ZoneInfo("Europe/Amsterdam")
+    for r in rows:
+        ahead = [dt.datetime.fromtimestamp(e, zone).utcoffset().total_seconds() for e in r["e"] or []]
+        assert r["local"] == (None if r["e"] is None else [e + a for e, a in zip(r["e"], ahead, strict=True)])
+
+
 def test_epoch_to_local_ignores_session_zone(spark):
     prior = spark.conf.get("spark.sql.session.timeZone")
     try:
