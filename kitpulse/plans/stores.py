@@ -17,7 +17,7 @@ from kitpulse.operators import wearables
 from kitpulse.operators.linking import KEYLIST_COLUMNS
 from kitpulse.plans.study import Study
 from kitpulse.plans.versions import read_version, write_version
-from kitpulse.session import checkpoint_root, work_dir
+from kitpulse.session import checkpoint_root, stored, work_dir
 from kitpulse.sources.text import scan_csv_strings, write_csv
 
 # Characters that Spark writes as their code in the names of partition folders.
@@ -167,11 +167,14 @@ def read_export_snapshots(spark: SparkSession, store: str) -> DataFrame:
 
 
 def export_snapshot_write(spark: SparkSession, root: str) -> DataFrame:
-    """Write the dailies snapshot for two run dates, the second twice, and read the store back."""
-    study = Study.load(spark, root)
+    """Write the dailies snapshot for two run dates, the second twice, and read the store back.
+
+    The records are consolidated once, not for every write.
+    """
+    records = stored(Study.load(spark, root).dailies, "dailies")
     store = work_dir(spark, "export-snapshots")
     for run_date in (dt.date(2026, 4, 5), dt.date(2026, 4, 6), dt.date(2026, 4, 6)):
-        write_export_snapshot(study.dailies, store, run_date)
+        write_export_snapshot(records, store, run_date)
     return read_export_snapshots(spark, store)
 
 
