@@ -80,8 +80,7 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document, learned from three quarters of them."""
     docs = table(spark, root, "documents")
-    models = language.train(docs.where(fold(4) != 2))
-    found = docs.select("doc_id", language.identify(F.col("text"), models).alias("found"))
+    found = language.with_languages(docs.select("doc_id", "text"), docs.where(fold(4) != 2))
     held_out = F.coalesce(fold(4) == 2, F.lit(False)).alias("held_out")
     return found.select("doc_id", held_out, F.col("found.language").alias("lang_pred"), "found.score", "found.accepted")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from made_up import DOCS, ODD_TEXTS, prose, row
 from pyspark.sql import functions as F
@@ -44,13 +45,44 @@ def test_tables_of_grams_stay_bounded(spark):
     chinese = ["".join(chr(0x4E00 + rng.randrange(20_000)) for _ in range(400)) for _ in range(60)]
     chinese += [text[:10] for text in chinese]
     rows = [row(i, text, "zh") for i, text in enumerate(chinese)] + [row(100 + i, prose(rng, "en", 60), "en") for i in range(40)]
-    counts = language.count_grams(spark.createDataFrame(rows, DOCS))
-    kept = language.most_frequent(counts, 4 * 3000).toPandas()
-    sizes = kept.groupby("lang").size()
-    assert 2700 < sizes["zh"] < 3300 and sizes["en"] == counts.where("lang = 'en'").count()
-    every = counts.toPandas()
-    frequent = every[(every["lang"] == "zh") & (every["n"] > 1)]
-    assert len(frequent) and len(frequent.merge(kept)) == len(frequent)
+    counts = language.count_grams(spark.createDataFrame(rows, DOCS)).cache()
+    ranges = language.letter_ranges(counts, 2, 4 * 3000)
+    letter = language.middle_letter()
+    kept = [counts.where((letter >= low) & (letter < high)).toPandas() for low, high in ranges]
+    largest = counts.groupBy(letter.alias("letter")).agg(F.count_distinct("gram").alias("n")).agg(F.max("n")).first()[0]
+    assert len(ranges) > 2 and all(2 * part["gram"].nunique() <= 4 * 3000 + 2 * largest for part in kept)
+    order = ["lang", "gram", "n"]
+    every = counts.toPandas().sort_values(order, ignore_index=True)
+    assert every.equals(pd.concat(kept).sort_values(order, ignore_index=True))
+
+
+def test_large_tables_of_grams_give_the_same_languages_in_parts(spark, monkeypatch):
+    rng = random.Random(14)
+    rows = [row(i, prose(rng, lang, rng.randrange(1, 60)), lang) for i, lang in enumerate(["en", "fr"] * 40)]
+    rows += [row(1000 + i, t, None) for i, t in enumerate(ODD_TEXTS)] + [row(5, rows[5][1], "fr")]
+    docs = spark.createDataFrame(rows, DOCS)
+
+    def found():
+        labelled = language.with_languages(docs, docs.where("doc_id % 4 <> 2"))
+        assert labelled.columns == [*docs.columns, "found"]
+        return sorted(((r.doc_id, *r.found) for r in labelled.collect()), key=str)
+
+    whole = found()
+    monkeypatch.setattr(language, "GRAM_CELLS", 150)
+    parts = found()
+    assert [r[:2] + r[4:] for r in parts] == [r[:2] + r[4:] for r in whole] and len(whole) == len(rows)
+    np.testing.assert_allclose([r[2:4] for r in parts], [r[2:4] for r in whole], rtol=1e-9)
+
+
+def test_every_text_counts_for_the_limits(spark):
+    rng = random.Random(15)
+    # Two texts in a hundred are of rare letters: more than the share that a limit leaves out.
+    rare = ["".join(chr(0x4E00 + rng.randrange(20_000)) for _ in range(30)) for _ in range(20)]
+    rows = [row(i, prose(rng, "en", 12), "en") for i in range(980)] + [row(1000 + i, text, "en") for i, text in enumerate(rare)]
+    docs = spark.createDataFrame(rows, DOCS)
+    models = language.train(docs)
+    own = np.sort(models.cross_entropies(pa.array([r[1] for r in rows]))[:, 0])
+    assert own[993] <= models.limits[0] / language.SLACK <= own[996]
 
 
 def test_long_batches_are_taken_in_parts(spark, monkeypatch):
