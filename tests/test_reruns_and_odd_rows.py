@@ -15,7 +15,7 @@ from kitpulse.operators import exports, quality, report
 from kitpulse.plans import morning_run, stores
 from kitpulse.plans.study import Study
 from kitpulse.session import work_dir
-from kitpulse.sources.listing import list_files
+from kitpulse.sources.listing import list_files, read_bodies
 from kitpulse.sources.tables import StudyTables
 from kitpulse.streaming import heart_rate
 
@@ -144,3 +144,14 @@ def test_delivery_lag_from_local_midnight(spark):
     files = spark.createDataFrame(rows, "file_path string, modified_at timestamp, body string")
     got = {str(r.calendar_date): r.delay_seconds for r in exports.export_delivery_lag(files).collect()}
     assert got == {"2026-03-27": 111600, "2026-03-29": 108000, "2026-03-11": -82800}
+
+
+def test_files_of_a_small_listing_are_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("kitpulse.sources.listing.CHARACTERS_AT_ONCE", 20)
+    texts = {f"/{i}.json": "é" * (i % 9) for i in range(60)}
+    for path, text in texts.items():
+        (tmp_path / path[1:]).write_text(text, encoding="utf-8")
+    listing = list_files(spark, str(tmp_path)).coalesce(1)
+    read = read_bodies(listing, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.file_path, r.size_bytes, r.body) for r in read) == sorted((p, len(t.encode()), t) for p, t in texts.items())
+    assert len({r.task for r in read}) > 1
