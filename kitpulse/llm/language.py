@@ -36,9 +36,10 @@ NONE = "und"
 BITS = 21
 PAD = 32
 LETTER, PAIR = (1 << BITS) - 1, (1 << 2 * BITS) - 1
-# The share of a language's distinct texts below its rejection threshold, the slack above it, and the
-# accuracy of its rank among them.
-FITTING, SLACK, ACCURACY = 0.995, 1.1, 100_000
+# The share of a language's distinct texts below its rejection threshold, and the slack above it.
+FITTING, SLACK = 0.995, 1.1
+# The threshold is looked for among the texts whose share below differs by at most this; the accuracy of that range.
+MARGIN, ACCURACY = 0.001, 100_000
 # How sharply losses may be told apart in the scores.
 TRIALS = tuple(2.0**i for i in range(7))
 # Cells of a table of grams by languages that a task holds at once, about.
@@ -308,13 +309,30 @@ def calibration(scored: DataFrame, languages: list[str]) -> tuple[np.ndarray, fl
         rows = np.stack([loss[own], *[np.log(_shares(loss, t)[own] + 1e-6) for t in TRIALS]], axis=1)
         return pa.array([None if np.isnan(row[0]) else row for row in rows], pa.list_(pa.float64()))
 
-    fits = scored.distinct().select("lang", fit("losses", "lang").alias("fit"))
+    fits = stored(scored.distinct().select("lang", fit("losses", "lang").alias("fit")), "losses-of-known")
+    fits = fits.where("fit IS NOT NULL").withColumn("own", F.get("fit", F.lit(0)))
     # Whole numbers add up to the same sum in any order.
-    likely = [F.sum(F.round(F.get("fit", F.lit(i + 1)) * 2**20).cast("bigint")).alias(f"t{i}") for i in range(len(TRIALS))]
-    found = fits.groupBy("lang").agg(F.percentile_approx(F.get("fit", F.lit(0)), FITTING, ACCURACY).alias("limit"), *likely).toPandas()
-    found = found.dropna(subset="limit").set_index("lang")
-    sums = [found[f"t{i}"].sum() for i in range(len(TRIALS))]
-    return SLACK * found["limit"].reindex(languages, fill_value=np.inf).to_numpy(), TRIALS[int(np.argmax(sums))]
+    likely = [F.sum(F.round(F.get("fit", F.lit(i + 1)) * 2**40).cast("decimal(18,0)")) for i in range(len(TRIALS))]
+    sums = fits.agg(*likely).first()
+    limits = own_quantiles(fits).reindex(languages, fill_value=np.inf).to_numpy()
+    return SLACK * limits, TRIALS[int(np.argmax([total or 0 for total in sums]))]
+
+
+def own_quantiles(fits: DataFrame) -> pd.Series:
+    """The exact quantile FITTING of ``own`` per ``lang``.
+
+    Only the values close to it are collected; those below are counted where they lie.
+    """
+    around = F.percentile_approx("own", [FITTING - MARGIN, FITTING + MARGIN], ACCURACY)
+    few = F.count("own") < 10 / MARGIN
+    near = F.when(few, F.array(F.min("own"), F.max("own"))).otherwise(around)
+    bounds = fits.groupBy("lang").agg(F.count("own").alias("texts"), near.alias("near"))
+    close = F.when(F.col("own").between(F.col("near")[0], F.col("near")[1]), F.col("own"))
+    found = fits.join(F.broadcast(bounds), "lang").groupBy("lang", "texts").agg(
+        F.count_if(F.col("own") < F.col("near")[0]).alias("below"), F.array_sort(F.collect_list(close)).alias("values")
+    )
+    table = found.toPandas().set_index("lang")
+    return table.apply(lambda r: np.interp(FITTING * (r["texts"] - 1) - r["below"], np.arange(len(r["values"])), r["values"]), axis=1)
 
 
 def _shares(loss: np.ndarray, sharpness: float) -> np.ndarray:

@@ -74,15 +74,20 @@ def test_large_tables_of_grams_give_the_same_languages_in_parts(spark, monkeypat
     np.testing.assert_allclose([r[2:4] for r in parts], [r[2:4] for r in whole], rtol=1e-9)
 
 
-def test_every_text_counts_for_the_limits(spark):
+def test_every_text_counts_for_the_limits(spark, monkeypatch):
     rng = random.Random(15)
     # Two texts in a hundred are of rare letters: more than the share that a limit leaves out.
     rare = ["".join(chr(0x4E00 + rng.randrange(20_000)) for _ in range(30)) for _ in range(20)]
     rows = [row(i, prose(rng, "en", 12), "en") for i in range(980)] + [row(1000 + i, text, "en") for i, text in enumerate(rare)]
     docs = spark.createDataFrame(rows, DOCS)
     models = language.train(docs)
-    own = np.sort(models.cross_entropies(pa.array([r[1] for r in rows]))[:, 0])
-    assert own[993] <= models.limits[0] / language.SLACK <= own[996]
+    own = models.cross_entropies(pa.array([r[1] for r in rows]))[:, 0]
+    np.testing.assert_allclose(models.limits, [language.SLACK * np.quantile(own, language.FITTING)])
+    # Of many texts only those around the limit are collected.
+    monkeypatch.setattr(language, "MARGIN", 0.004)
+    many = [float(i * 7919 % 5003) for i in range(5003)]
+    fits = spark.createDataFrame([("en", v) for v in many], "lang string, own double")
+    np.testing.assert_allclose(language.own_quantiles(fits), [np.quantile(many, language.FITTING)])
 
 
 def test_long_batches_are_taken_in_parts(spark, monkeypatch):
